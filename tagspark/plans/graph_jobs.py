@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tagspark.model import HAS_COMPONENT, HAS_TYPE_DEFINITION, HIERARCHICAL_REFERENCES, NODECLASS_OBJECT, NODECLASS_VARIABLE, REFERENCES
 from tagspark.operators import catalog, graph
 from tagspark.session import cut_lineage
+from tagspark.sinks import store
 from tagspark.sources.tables import Tables, requested_ids
 
 SUBTYPE_ROOTS = (REFERENCES, HIERARCHICAL_REFERENCES, HAS_TYPE_DEFINITION, HAS_COMPONENT)
@@ -149,13 +150,26 @@ def folder_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.folder_tag_counts(c.pairs, c.tree, c.nodes)
 
 
-def crawl_catalog(spark: SparkSession, tables_dir: str, skip_types: Iterable[str] = ()) -> DataFrame:
-    """The finished node catalog (with descendants) of the stored address space."""
+def crawl_to_catalog(
+    spark: SparkSession, tables_dir: str, skip_types: Iterable[str] = (), out_dir: str | None = None
+) -> catalog.Catalog:
+    """Crawl the stored address space and write the catalog (`nodes/`, `edges/`) to `out_dir`.
+
+    Returns both tables read back from the written folder.
+    """
     t = Tables(spark, tables_dir)
-    return catalog.crawl(t.address_nodes, t.address_refs, skip_types).nodes
+    target = store.output_folder(spark, out_dir, "catalog")
+    catalog.write_catalog(catalog.crawl(t.address_nodes, t.address_refs, skip_types), target)
+    return catalog.read_catalog(spark, target)
 
 
-def crawl_catalog_edges(spark: SparkSession, tables_dir: str, skip_types: Iterable[str] = ()) -> DataFrame:
-    """The finished edge table (direct edges plus closure) of the stored address space."""
-    t = Tables(spark, tables_dir)
-    return catalog.crawl(t.address_nodes, t.address_refs, skip_types).edges
+def crawl_catalog(spark: SparkSession, tables_dir: str, skip_types: Iterable[str] = (), out_dir: str | None = None) -> DataFrame:
+    """The finished node catalog (with descendants) of the stored address space, as written."""
+    return crawl_to_catalog(spark, tables_dir, skip_types, out_dir).nodes
+
+
+def crawl_catalog_edges(
+    spark: SparkSession, tables_dir: str, skip_types: Iterable[str] = (), out_dir: str | None = None
+) -> DataFrame:
+    """The finished edge table (direct edges plus closure) of the stored address space, as written."""
+    return crawl_to_catalog(spark, tables_dir, skip_types, out_dir).edges

@@ -1,7 +1,10 @@
 """Named history jobs over a folder of stored tables.
 
 Each job takes a SparkSession and the folder holding the tables and returns
-its result as a DataFrame (nothing is collected). The parameters below are
+its result as a DataFrame (nothing is collected). Jobs that produce a table
+(ingest, writes, compaction, publishing, snapshot refresh, the daily table)
+write it to `out_dir`, or to a new folder below the shared checkpoint folder
+when none is given, and return the rows they wrote. The parameters below are
 the standard settings of each report and can be overridden per call.
 """
 
@@ -10,9 +13,11 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagspark.operators import assets, history, ingest, quality, resample, writes
-from tagspark.sources.tables import Tables
+from tagspark.sinks import store
+from tagspark.sources.tables import Tables, table_path
 
 UTC = timezone.utc
 
@@ -33,57 +38,111 @@ GAP_SECONDS = 4 * 3600
 LATE_LAG_SECONDS = 3600
 
 
-def ingest_readings(spark: SparkSession, tables_dir: str, now: datetime = INGEST_NOW) -> DataFrame:
-    """Accepted history samples typed from the landed readings."""
-    accepted, _ = ingest.normalize_readings(Tables(spark, tables_dir).landed_readings, now)
-    return accepted
+def ingest_readings(
+    spark: SparkSession,
+    tables_dir: str,
+    now: datetime = INGEST_NOW,
+    out_dir: str | None = None,
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Type the landed readings and append them to a history table.
 
+    Accepted samples are appended to `<out_dir>/history` and rejected readings,
+    with their reason, to `<out_dir>/quarantine`, both as batch `batch_id`
+    (by default the batch's `now`), so rerunning a batch replaces it instead
+    of appending it twice. Returns the accepted samples of this batch.
+    """
+    out = store.output_folder(spark, out_dir, "ingest")
+    batch = batch_id or now.strftime("%Y%m%dT%H%M%S")
+    accepted, rejected = ingest.normalize_readings(Tables(spark, tables_dir).landed_readings, now)
+    store.append_batch(rejected, f"{out}/quarantine", batch)
+    return store.append_batch(accepted, f"{out}/history", batch)
 
-def ingest_quarantine(spark: SparkSession, tables_dir: str, now: datetime = INGEST_NOW) -> DataFrame:
-    """Landed readings that cannot be accepted, with the reason."""
-    _, rejected = ingest.normalize_readings(Tables(spark, tables_dir).landed_readings, now)
-    return rejected
+
+def ingest_quarantine(
+    spark: SparkSession,
+    tables_dir: str,
+    now: datetime = INGEST_NOW,
+    out_dir: str | None = None,
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Run the ingest and return the quarantined readings of the batch, with the reason."""
+    out = store.output_folder(spark, out_dir, "ingest")
+    batch = batch_id or now.strftime("%Y%m%dT%H%M%S")
+    ingest_readings(spark, tables_dir, now, out, batch)
+    return spark.read.parquet(store.batch_folder(f"{out}/quarantine", batch))
 
 
-def apply_current_writes(spark: SparkSession, tables_dir: str, now: datetime = WRITE_NOW) -> DataFrame:
-    """Status of each current-value write."""
+def _current_writes(spark: SparkSession, tables_dir: str, now: datetime, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Write the snapshot after the current-value writes; (new snapshot, status)."""
     t = Tables(spark, tables_dir)
-    _, status = writes.apply_current_writes(t.current_values, t.value_writes, t.address_nodes, now)
-    return status
+    snapshot, status = writes.apply_current_writes(t.current_values, t.value_writes, t.address_nodes, now)
+    target = f"{store.output_folder(spark, out_dir, 'current-writes')}/current_values"
+    written = store.write_snapshot(snapshot, target, reads=[table_path(tables_dir, "current_values")])
+    return written, status
 
 
-def current_after_writes(spark: SparkSession, tables_dir: str, now: datetime = WRITE_NOW) -> DataFrame:
-    """The current snapshot after the accepted current-value writes."""
-    t = Tables(spark, tables_dir)
-    snapshot, _ = writes.apply_current_writes(t.current_values, t.value_writes, t.address_nodes, now)
-    return snapshot
+def apply_current_writes(
+    spark: SparkSession, tables_dir: str, now: datetime = WRITE_NOW, out_dir: str | None = None
+) -> DataFrame:
+    """Write the new current snapshot (to `<out_dir>/current_values`) and return the status of each write."""
+    return _current_writes(spark, tables_dir, now, out_dir)[1]
 
 
-def replace_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status of each history replacement."""
-    t = Tables(spark, tables_dir)
-    _, status = writes.replace_history(t.tag_samples, t.value_writes)
-    return status
+def current_after_writes(
+    spark: SparkSession, tables_dir: str, now: datetime = WRITE_NOW, out_dir: str | None = None
+) -> DataFrame:
+    """The current snapshot written after the accepted current-value writes."""
+    return _current_writes(spark, tables_dir, now, out_dir)[0]
 
 
-def history_after_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored history after the history replacements (same row count)."""
+def _history_replacement(spark: SparkSession, tables_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Write the history after replacements; (new history, status)."""
     t = Tables(spark, tables_dir)
-    new_history, _ = writes.replace_history(t.tag_samples, t.value_writes)
-    return new_history
+    new_history, status = writes.replace_history(t.tag_samples, t.value_writes)
+    target = f"{store.output_folder(spark, out_dir, 'history-replace')}/tag_samples"
+    written = store.write_snapshot(new_history, target, reads=[table_path(tables_dir, "tag_samples")])
+    return written, status
+
+
+def replace_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the new history (same row count, to `<out_dir>/tag_samples`) and return the status of each write."""
+    return _history_replacement(spark, tables_dir, out_dir)[1]
+
+
+def history_after_replace(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored history written after the history replacements (same row count)."""
+    return _history_replacement(spark, tables_dir, out_dir)[0]
 
 
-def publish_numeric_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.numeric_view(Tables(spark, tables_dir).tag_samples)
+def publish_numeric_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the four-column numeric history to `<out_dir>/numeric_history` and return it."""
+    target = f"{store.output_folder(spark, out_dir, 'numeric-history')}/numeric_history"
+    return store.write_snapshot(history.numeric_view(Tables(spark, tables_dir).tag_samples), target)
 
 
-def refresh_current_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_current_from_history(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, current_dir: str | None = None
+) -> DataFrame:
+    """Merge the newest history sample of every tag into the current snapshot.
+
+    The snapshot is read from `current_dir` (by default the stored
+    `current_values`) and the merged one written to
+    `<out_dir>/current_values`; running the job again on its own output gives
+    the same rows.
+    """
     t = Tables(spark, tables_dir)
-    return history.refresh_current(t.current_values, t.tag_samples)
+    source = current_dir or table_path(tables_dir, "current_values")
+    merged = history.refresh_current(spark.read.parquet(source), t.tag_samples)
+    target = f"{store.output_folder(spark, out_dir, 'current-refresh')}/current_values"
+    return store.write_snapshot(merged, target, reads=[source])
 
 
-def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.compact_history(Tables(spark, tables_dir).tag_samples)
+def compact_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the compacted history to `<out_dir>/tag_samples` and return it."""
+    target = f"{store.output_folder(spark, out_dir, 'history-compact')}/tag_samples"
+    compacted = history.compact_history(Tables(spark, tables_dir).tag_samples)
+    return store.write_snapshot(compacted, target, reads=[table_path(tables_dir, "tag_samples")])
 
 
 def read_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,11 +209,22 @@ def resample_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resample_all_tags_daily(
-    spark: SparkSession, tables_dir: str, start: datetime = MONTH_START, end: datetime = MONTH_END
+    spark: SparkSession,
+    tables_dir: str,
+    start: datetime = MONTH_START,
+    end: datetime = MONTH_END,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Daily average of every tag in the historian."""
+    """Daily average of every tag in the historian, written as a table partitioned by day.
+
+    The table lands in `<out_dir>/daily_average` with one `day=` folder per
+    UTC day; the written rows are returned.
+    """
     samples = Tables(spark, tables_dir).tag_samples
-    return resample.resample_ids(samples, resample.all_tags(samples), start, end, DAY_SECONDS, "average")
+    daily = resample.resample_ids(samples, resample.all_tags(samples), start, end, DAY_SECONDS, "average")
+    target = f"{store.output_folder(spark, out_dir, 'daily-average')}/daily_average"
+    daily.withColumn("day", F.to_date("bucket_start")).write.mode("overwrite").partitionBy("day").parquet(target)
+    return spark.read.parquet(target).select(*daily.columns)
 
 
 def tag_daily_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tagspark.operators import catalog
+from tagspark.sinks import store
 from tagspark.sources import nodeset
 from tagspark.sources.tables import Tables
 
@@ -33,13 +34,28 @@ def model_address_space(spark: SparkSession, tables_dir: str, namespace_uris: Se
     return nodeset.merge_address_spaces(base_nodes, base_refs, model_nodes, model_refs)
 
 
-def load_model_files(spark: SparkSession, tables_dir: str, namespace_uris: Sequence[str] = ()) -> DataFrame:
-    """Node catalog crawled from the model documents (with descendants)."""
+def model_catalog(
+    spark: SparkSession, tables_dir: str, namespace_uris: Sequence[str] = (), out_dir: str | None = None
+) -> catalog.Catalog:
+    """Crawl the model documents into a catalog written to `out_dir` (`nodes/`, `edges/`).
+
+    Returns both tables read back from the written folder.
+    """
     nodes, refs = model_address_space(spark, tables_dir, namespace_uris)
-    return catalog.crawl(nodes, refs).nodes
+    target = store.output_folder(spark, out_dir, "model-catalog")
+    catalog.write_catalog(catalog.crawl(nodes, refs), target)
+    return catalog.read_catalog(spark, target)
 
 
-def load_model_files_edges(spark: SparkSession, tables_dir: str, namespace_uris: Sequence[str] = ()) -> DataFrame:
-    """Edge table (direct edges and closure) crawled from the model documents."""
-    nodes, refs = model_address_space(spark, tables_dir, namespace_uris)
-    return catalog.crawl(nodes, refs).edges
+def load_model_files(
+    spark: SparkSession, tables_dir: str, namespace_uris: Sequence[str] = (), out_dir: str | None = None
+) -> DataFrame:
+    """Node catalog crawled from the model documents (with descendants), as written."""
+    return model_catalog(spark, tables_dir, namespace_uris, out_dir).nodes
+
+
+def load_model_files_edges(
+    spark: SparkSession, tables_dir: str, namespace_uris: Sequence[str] = (), out_dir: str | None = None
+) -> DataFrame:
+    """Edge table (direct edges and closure) crawled from the model documents, as written."""
+    return model_catalog(spark, tables_dir, namespace_uris, out_dir).edges
