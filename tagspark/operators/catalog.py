@@ -45,15 +45,20 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit:
     return big.join(small, on, how)
 
 
-def crawl_tree(refs: DataFrame, skip_types: Iterable[str] = ()) -> DataFrame:
+def crawl_tree(refs: DataFrame, skip_types: Iterable[str] = (), follow: DataFrame | None = None) -> DataFrame:
     """`nodeid, id, parentid`: depth-first numbering from Types, then Objects."""
-    return graph.spanning_tree(refs, graph.CRAWL_ROOTS, skip_types).select("nodeid", "id", "parentid")
+    return graph.spanning_tree(refs, graph.CRAWL_ROOTS, skip_types, follow).select("nodeid", "id", "parentid")
 
 
-def resolve_types(tree: DataFrame, refs: DataFrame) -> DataFrame:
+def resolve_types(tree: DataFrame, refs: DataFrame, type_reftypes: DataFrame | None = None) -> DataFrame:
     """`nodeid, id, typeid`: crawl id of the target of each node's greatest-ordinal
-    type-definition reference; NULL when none or the target was not crawled."""
-    type_refs = join_small(refs, graph.type_definition_reftypes(refs), "reftype", "left_semi")
+    type-definition reference; NULL when none or the target was not crawled.
+
+    `type_reftypes` may pass in already computed `graph.type_definition_reftypes(refs)`.
+    """
+    if type_reftypes is None:
+        type_reftypes = graph.type_definition_reftypes(refs)
+    type_refs = join_small(refs, type_reftypes, "reftype", "left_semi")
     last_type = type_refs.groupBy("source").agg(F.max_by("target", "ordinal").alias("type_nodeid"))
     ids = tree.select(F.col("nodeid").alias("type_nodeid"), F.col("id").alias("typeid"))
     typed = last_type.join(ids, "type_nodeid", "inner").select(F.col("source").alias("nodeid"), "typeid")
@@ -83,10 +88,14 @@ def fold_properties(tree: DataFrame, refs: DataFrame, nodes: DataFrame) -> DataF
     return tree.select("nodeid").join(folded.withColumnRenamed("source", "nodeid"), "nodeid", "left")
 
 
-def build_edges(tree: DataFrame, refs: DataFrame) -> DataFrame:
+def build_edges(tree: DataFrame, refs: DataFrame, follow: DataFrame | None = None) -> DataFrame:
     """`parentid, childid, referenceid`: one edge per followed reference between
-    crawled nodes; parallel edges and edges back to earlier nodes are kept."""
-    follow = graph.followed_references(refs)
+    crawled nodes; parallel edges and edges back to earlier nodes are kept.
+
+    `follow` may pass in already computed `graph.followed_references(refs)`.
+    """
+    if follow is None:
+        follow = graph.followed_references(refs)
     ids = tree.select("nodeid", "id")
     with_ends = follow.join(ids.select(F.col("nodeid").alias("source"), F.col("id").alias("parentid")), "source").join(
         ids.select(F.col("nodeid").alias("target"), F.col("id").alias("childid")), "target"
@@ -200,7 +209,7 @@ def browse_paths(tree: DataFrame, nodes: DataFrame) -> DataFrame:
     labelled = cut_lineage(labelled)
     level = labelled.where(F.col("parentid").isNull()).select("nodeid", "id", F.lit(0).alias("depth"), F.col("name").alias("path"))
     level = cut_lineage(level)
-    done = level
+    done = graph.Accumulated(level)
     while True:
         children = labelled.where(F.col("parentid").isNotNull()).alias("c").join(
             level.alias("p"), F.col("c.parentid") == F.col("p.id")
@@ -214,8 +223,8 @@ def browse_paths(tree: DataFrame, nodes: DataFrame) -> DataFrame:
             )
         )
         if nxt.isEmpty():
-            return done.select("nodeid", F.col("depth").cast("int").alias("depth"), "path")
-        done = cut_lineage(done.unionByName(nxt))
+            return done.frame().select("nodeid", F.col("depth").cast("int").alias("depth"), "path")
+        done.add(nxt)
         level = nxt
 
 
@@ -304,10 +313,14 @@ class Catalog:
 def crawl(nodes: DataFrame, refs: DataFrame, skip_types: Iterable[str] = (), closure: bool = True, with_descendants: bool = True) -> Catalog:
     """The whole crawl, from an exported address space to a finished catalog."""
     skip_types = list(skip_types)
-    tree = cut_lineage(crawl_tree(refs, skip_types))
-    types = resolve_types(tree, refs)
+    # The reference-type expansion and the followed references serve the
+    # tree, the types and the edges; each is computed once.
+    type_reftypes = cut_lineage(graph.type_definition_reftypes(refs))
+    follow = cut_lineage(graph.followed_references(refs, type_reftypes))
+    tree = cut_lineage(crawl_tree(refs, skip_types, follow))
+    types = resolve_types(tree, refs, type_reftypes)
     props = fold_properties(tree, refs, nodes)
-    edges = cut_lineage(build_edges(tree, refs))
+    edges = cut_lineage(build_edges(tree, refs, follow))
     desc = None
     pairs = None
     if with_descendants or closure:

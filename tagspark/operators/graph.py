@@ -5,7 +5,8 @@ reftype, ordinal), where `ordinal` orders the references of one source and
 reference types are nodes themselves. Every traversal here is a frontier loop
 held by the Spark driver: each round joins the newly reached nodes with the
 references, removes what is already known with an anti-join, and cuts the
-lineage with a checkpoint in the shared checkpoint folder. Rounds grow with
+lineage with a checkpoint in the shared checkpoint folder; rows found in
+earlier rounds are never rewritten. Rounds grow with
 the depth of the graph, never with its size, and no round collects data to
 the driver.
 
@@ -34,6 +35,31 @@ from tagspark.session import cut_lineage
 
 CRAWL_ROOTS = (TYPES_FOLDER, OBJECTS_FOLDER)
 NUMERIC_STANDARD_ID = r"^i=[0-9]+$"
+# Rounds whose results are kept as separate checkpointed parts before they
+# are compacted into one; bounds the width of the plans a loop builds.
+PARTS_BEFORE_COMPACTION = 32
+
+
+class Accumulated:
+    """Rows found by a frontier loop, kept as the checkpointed result of each round.
+
+    Each round adds only its new rows, so nothing already found is rewritten;
+    every `PARTS_BEFORE_COMPACTION` rounds the parts are merged into one.
+    """
+
+    def __init__(self, first: DataFrame):
+        self.parts = [first]
+
+    def add(self, part: DataFrame) -> None:
+        self.parts.append(part)
+        if len(self.parts) >= PARTS_BEFORE_COMPACTION:
+            self.parts = [cut_lineage(self.frame())]
+
+    def frame(self) -> DataFrame:
+        out = self.parts[0]
+        for part in self.parts[1:]:
+            out = out.unionByName(part)
+        return out
 
 
 def _ids_frame(refs: DataFrame, ids: Iterable[str], column: str) -> DataFrame:
@@ -48,15 +74,17 @@ def subtypes(refs: DataFrame, roots: DataFrame | Iterable[str]) -> DataFrame:
     """
     if not isinstance(roots, DataFrame):
         roots = _ids_frame(refs, roots, "root")
-    down = refs.where(F.col("reftype") == HAS_SUBTYPE).select(F.col("source").alias("subtype"), F.col("target").alias("child")).distinct()
-    found = cut_lineage(roots.select("root", F.col("root").alias("subtype")).distinct())
-    frontier = found
+    down = cut_lineage(
+        refs.where(F.col("reftype") == HAS_SUBTYPE).select(F.col("source").alias("subtype"), F.col("target").alias("child")).distinct()
+    )
+    frontier = cut_lineage(roots.select("root", F.col("root").alias("subtype")).distinct())
+    found = Accumulated(frontier)
     while True:
         step = frontier.join(down, "subtype").select("root", F.col("child").alias("subtype")).distinct()
-        step = cut_lineage(step.join(found, ["root", "subtype"], "left_anti"))
+        step = cut_lineage(step.join(found.frame(), ["root", "subtype"], "left_anti"))
         if step.isEmpty():
-            return found
-        found = cut_lineage(found.unionByName(step))
+            return found.frame()
+        found.add(step)
         frontier = step
 
 
@@ -131,32 +159,40 @@ def prune_nodes(edges: DataFrame, skipped: DataFrame) -> DataFrame:
     )
 
 
-def reachable(refs: DataFrame, roots: Iterable[str] = CRAWL_ROOTS, skip_types: Iterable[str] = ()) -> DataFrame:
+def reachable(
+    refs: DataFrame, roots: Iterable[str] = CRAWL_ROOTS, skip_types: Iterable[str] = (), follow: DataFrame | None = None
+) -> DataFrame:
     """`nodeid`: every node reachable from the roots along followed references,
-    roots included, each once; targets without a node row count."""
+    roots included, each once; targets without a node row count.
+
+    `follow` may pass in already computed `followed_references(refs)`.
+    """
     roots = list(roots)
     skip_types = list(skip_types)
-    follow = followed_references(refs)
+    if follow is None:
+        follow = followed_references(refs)
     root_df = _ids_frame(refs, roots, "nodeid")
     if skip_types:
         skipped = skipped_nodes(refs, skip_types)
         follow = prune_nodes(follow, skipped)
         root_df = root_df.join(skipped, "nodeid", "left_anti")
-    edges = follow.select(F.col("source").alias("nodeid"), "target").distinct()
-    found = cut_lineage(root_df.distinct())
-    frontier = found
+    # Materialised once: every round joins the frontier with the same edges.
+    edges = cut_lineage(follow.select(F.col("source").alias("nodeid"), "target").distinct())
+    frontier = cut_lineage(root_df.distinct())
+    found = Accumulated(frontier)
     while True:
         step = frontier.join(edges, "nodeid").select(F.col("target").alias("nodeid")).distinct()
-        step = cut_lineage(step.join(found, "nodeid", "left_anti"))
+        step = cut_lineage(step.join(found.frame(), "nodeid", "left_anti"))
         if step.isEmpty():
-            return found
-        found = cut_lineage(found.unionByName(step))
+            return found.frame()
+        found.add(step)
         frontier = step
 
 
-def _paths(refs: DataFrame, roots: list[str], skip_types: list[str]) -> DataFrame:
+def _paths(refs: DataFrame, roots: list[str], skip_types: list[str], follow: DataFrame | None = None) -> DataFrame:
     """`nodeid, path, parent`: smallest ordinal path from the roots (root i gets [i])."""
-    follow = followed_references(refs)
+    if follow is None:
+        follow = followed_references(refs)
     root_df = refs.sparkSession.createDataFrame(
         [(r, [i]) for i, r in enumerate(roots)], "nodeid string, path array<int>"
     ).withColumn("parent", F.lit(None).cast("string"))
@@ -165,7 +201,8 @@ def _paths(refs: DataFrame, roots: list[str], skip_types: list[str]) -> DataFram
         follow = prune_nodes(follow, skipped)
         root_df = root_df.join(skipped, "nodeid", "left_anti")
     # Per (source, target) only the smallest ordinal can give the smallest path.
-    edges = follow.groupBy(F.col("source").alias("parent"), "target").agg(F.min("ordinal").alias("ordinal"))
+    # Materialised once: every round joins the changed paths with these edges.
+    edges = cut_lineage(follow.groupBy(F.col("source").alias("parent"), "target").agg(F.min("ordinal").alias("ordinal")))
     best_root = root_df.groupBy("nodeid").agg(F.min(F.struct("path", "parent")).alias("b"))
     state = cut_lineage(best_root.select("nodeid", "b.path", "b.parent"))
     changed = state
@@ -206,10 +243,15 @@ def rank_rows(df: DataFrame, order: str, name: str = "id") -> DataFrame:
     return ordered.withColumn(name, (offset_map[pid] + position + 1).cast("long"))
 
 
-def spanning_tree(refs: DataFrame, roots: Iterable[str] = CRAWL_ROOTS, skip_types: Iterable[str] = ()) -> DataFrame:
+def spanning_tree(
+    refs: DataFrame, roots: Iterable[str] = CRAWL_ROOTS, skip_types: Iterable[str] = (), follow: DataFrame | None = None
+) -> DataFrame:
     """`nodeid, id, parentid, path`: depth-first pre-order numbering from 1 and the
-    id of the node each one was first entered from (NULL for the roots)."""
-    paths = _paths(refs, list(roots), list(skip_types))
+    id of the node each one was first entered from (NULL for the roots).
+
+    `follow` may pass in already computed `followed_references(refs)`.
+    """
+    paths = _paths(refs, list(roots), list(skip_types), follow)
     ranked = rank_rows(paths, "path")
     parents = ranked.select(F.col("nodeid").alias("parent"), F.col("id").alias("parentid"))
     return cut_lineage(ranked.join(parents, "parent", "left").select("nodeid", "id", "parentid", "path"))
@@ -223,14 +265,14 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     """
     direct = cut_lineage(edges.select("parentid", "childid").distinct())
     step_edges = direct.select(F.col("parentid").alias("mid"), F.col("childid").alias("next"))
-    found = direct
+    found = Accumulated(direct)
     delta = direct
     while True:
         longer = delta.select("parentid", F.col("childid").alias("mid")).join(step_edges, "mid").select(
             "parentid", F.col("next").alias("childid")
         )
-        longer = cut_lineage(longer.distinct().join(found, ["parentid", "childid"], "left_anti"))
+        longer = cut_lineage(longer.distinct().join(found.frame(), ["parentid", "childid"], "left_anti"))
         if longer.isEmpty():
-            return found
-        found = cut_lineage(found.unionByName(longer))
+            return found.frame()
+        found.add(longer)
         delta = longer

@@ -55,18 +55,30 @@ class _Crawl:
         t = Tables(spark, tables_dir)
         self.refs = t.address_refs
         self.nodes = t.address_nodes
-        self._tree = self._edges = self._pairs = None
+        self._type_reftypes = self._follow = self._tree = self._edges = self._pairs = None
+
+    @property
+    def type_reftypes(self) -> DataFrame:
+        if self._type_reftypes is None:
+            self._type_reftypes = cut_lineage(graph.type_definition_reftypes(self.refs))
+        return self._type_reftypes
+
+    @property
+    def follow(self) -> DataFrame:
+        if self._follow is None:
+            self._follow = cut_lineage(graph.followed_references(self.refs, self.type_reftypes))
+        return self._follow
 
     @property
     def tree(self) -> DataFrame:
         if self._tree is None:
-            self._tree = cut_lineage(catalog.crawl_tree(self.refs))
+            self._tree = cut_lineage(catalog.crawl_tree(self.refs, follow=self.follow))
         return self._tree
 
     @property
     def edges(self) -> DataFrame:
         if self._edges is None:
-            self._edges = cut_lineage(catalog.build_edges(self.tree, self.refs))
+            self._edges = cut_lineage(catalog.build_edges(self.tree, self.refs, self.follow))
         return self._edges
 
     @property
@@ -85,7 +97,7 @@ def crawl_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _Crawl(spark, tables_dir)
-    return catalog.resolve_types(c.tree, c.refs)
+    return catalog.resolve_types(c.tree, c.refs, c.type_reftypes)
 
 
 def fold_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +112,7 @@ def build_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 30-column node catalog without descendant lists."""
     c = _Crawl(spark, tables_dir)
-    types = catalog.resolve_types(c.tree, c.refs)
+    types = catalog.resolve_types(c.tree, c.refs, c.type_reftypes)
     props = catalog.fold_properties(c.tree, c.refs, c.nodes)
     return catalog.build_nodes(c.tree, c.nodes, types, props)
 

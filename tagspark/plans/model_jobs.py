@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tagspark.operators import catalog
+from tagspark.session import cut_lineage
 from tagspark.sinks import store
 from tagspark.sources import nodeset
 from tagspark.sources.tables import Tables
@@ -31,7 +32,9 @@ def model_address_space(spark: SparkSession, tables_dir: str, namespace_uris: Se
     base_nodes, base_refs = nodeset.standard_part(t.address_nodes, t.address_refs)
     model_nodes = nodeset.read_nodeset_nodes(t.model_files, namespace_uris)
     model_refs = nodeset.read_nodeset_refs(t.model_files, namespace_uris)
-    return nodeset.merge_address_spaces(base_nodes, base_refs, model_nodes, model_refs)
+    nodes, refs = nodeset.merge_address_spaces(base_nodes, base_refs, model_nodes, model_refs)
+    # Parsed once: the crawl reads both tables in every round of its loops.
+    return cut_lineage(nodes), cut_lineage(refs)
 
 
 def model_catalog(
