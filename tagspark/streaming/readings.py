@@ -14,9 +14,13 @@ Sinks are restart-safe without a transactional table format:
 
 * appends go to one folder per micro-batch id (`batch=<id>`), overwritten if
   the batch is replayed after a failure;
-* upserts rewrite only the table partitions that a micro-batch touches,
-  merging updates that carry absolute values (latest sample, running totals
-  from the state store), so replaying a batch gives the same rows.
+* running aggregates are kept as an update log: each micro-batch writes only
+  the rows it changed, carrying absolute values (running totals from the
+  state store), to its own `batch=<id>` folder, and readers take the newest
+  row per key. A batch costs one write of its own updates, however large the
+  table has grown, and `compact_updates` folds the log into one snapshot;
+* the current-value snapshot is upserted: a micro-batch rewrites only the
+  hash buckets it touches, so replaying a batch gives the same rows.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from tagspark.functions.values import floor_to, is_usable, numeric_value, utc_day
+from tagspark.functions.values import floor_to, is_usable, numeric_value
 from tagspark.model import LANDED_SCHEMA, SAMPLE_COLUMNS
 from tagspark.operators.history import latest_by
 from tagspark.operators.ingest import accepted_samples, quarantined, type_readings
@@ -82,7 +86,8 @@ def merge_partitions(
         merged = latest_by(old.unionByName(updates), keys, order).select(*columns)
     else:
         merged = updates
-    merged = cut_lineage(merged)
+    # One writer task per touched partition value, so each value is rewritten as one file.
+    merged = cut_lineage(merged.repartition(partition_col))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -91,6 +96,31 @@ def merge_partitions(
     )
 
 
+def append_updates(updates: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows as `batch=<id>`; a replayed batch overwrites its own folder."""
+    updates.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
+
+
+def latest_updates(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame | None:
+    """The newest row per key of an update log (later batches win); None before the first batch."""
+    log = read_table(spark, table_dir)
+    if log is None:
+        return None
+    columns = [c for c in log.columns if c != "batch"]
+    return latest_by(log, keys, ["batch"]).select(*columns)
+
+
+def compact_updates(spark: SparkSession, table_dir: str, keys: list[str], out_dir: str) -> DataFrame | None:
+    """Fold an update log into one snapshot written to `out_dir` (never over the log) and return it."""
+    if out_dir.rstrip("/") == table_dir.rstrip("/"):
+        raise ValueError("write the compacted snapshot to a new folder")
+    latest = latest_updates(spark, table_dir, keys)
+    if latest is None:
+        return None
+    latest.write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str, output_mode: str, trigger: dict | None) -> StreamingQuery:
     writer = df.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -163,25 +193,39 @@ def start_hourly_average(
     """Hourly (epoch-aligned, by source time) sums and counts of usable readings per tag.
 
     The state store keeps the running totals of every (tag, hour); a late
-    reading updates its own hour and the sink rewrites that hour's day
-    partition with the new totals.
+    reading updates its own hour, and each micro-batch appends the new totals
+    of the hours it changed to the update log at `table_dir`.
     """
     typed = typed_stream(drop_redeliveries(stream, redelivery_window))
-    samples = accepted_samples(typed)
-    value = numeric_value()
-    usable = samples.where(is_usable(value)).select("node_id", floor_to("timestamp", 3600).alias("hour_start"), value.alias("value"))
-    totals = usable.groupBy("node_id", "hour_start").agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("readings"))
+    # The numeric value is projected once and the usable test is folded into
+    # the aggregate; a filter here would be pushed down and inline the whole
+    # typing expression once per reference.
+    keyed = typed.select(
+        "node_id",
+        floor_to("timestamp", 3600).alias("hour_start"),
+        "quality",
+        F.col("reason").isNull().alias("_accepted"),
+        numeric_value("typed.").alias("value"),
+    )
+    usable = F.col("_accepted") & is_usable(F.col("value"))
+    totals = keyed.groupBy("node_id", "hour_start").agg(
+        F.sum(F.when(usable, F.col("value"))).alias("total"), F.count_if(usable).alias("readings")
+    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("day", utc_day("hour_start")).withColumn("_batch", F.lit(batch_id).cast("long"))
-        merge_partitions(updates, table_dir, ["node_id", "hour_start"], ["_batch"], "day")
+        append_updates(batch, table_dir, batch_id)
 
     return _start(totals, sink, checkpoint_dir, "update", trigger)
 
 
 def read_hourly_average(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = spark.read.parquet(table_dir)
-    return t.select("node_id", "hour_start", (F.col("total") / F.col("readings")).alias("avg_value"), F.col("readings").cast("long"))
+    t = latest_updates(spark, table_dir, ["node_id", "hour_start"])
+    if t is None:
+        return spark.createDataFrame([], "node_id string, hour_start timestamp, avg_value double, readings bigint")
+    # Hours whose readings were all unusable (or rejected) keep a zero count in the log.
+    return t.where(F.col("readings") > 0).select(
+        "node_id", "hour_start", (F.col("total") / F.col("readings")).alias("avg_value"), F.col("readings").cast("long")
+    )
 
 
 def start_gateway_health(
@@ -219,8 +263,7 @@ def start_gateway_health(
     )
     def sink_to(table_dir: str):
         def sink(batch: DataFrame, batch_id: int) -> None:
-            updates = batch.withColumn("day", utc_day("hour_start")).withColumn("_batch", F.lit(batch_id).cast("long"))
-            merge_partitions(updates, table_dir, ["gateway", "hour_start"], ["_batch"], "day")
+            append_updates(batch, table_dir, batch_id)
 
         return sink
 
@@ -230,8 +273,11 @@ def start_gateway_health(
 
 
 def read_gateway_health(spark: SparkSession, rows_dir: str, readings_dir: str) -> DataFrame:
-    rows = spark.read.parquet(rows_dir).select("gateway", "hour_start", "rows")
-    readings = read_table(spark, readings_dir)
+    rows = latest_updates(spark, rows_dir, ["gateway", "hour_start"])
+    if rows is None:
+        rows = spark.createDataFrame([], "gateway string, hour_start timestamp, rows bigint")
+    rows = rows.select("gateway", "hour_start", "rows")
+    readings = latest_updates(spark, readings_dir, ["gateway", "hour_start"])
     if readings is None:
         readings = spark.createDataFrame([], "gateway string, hour_start timestamp, distinct_readings bigint, rejected bigint, late bigint")
     readings = readings.select("gateway", "hour_start", "distinct_readings", "rejected", "late")
