@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tagspark.functions.values import utc_day
 from tagspark.model import ACCESS_WRITE_BIT, FLOAT_TYPES, HAS_COMPONENT, HAS_PROPERTY, NODECLASS_VARIABLE, SLOT_COLUMNS
+from tagspark.operators.joins import join_small
 from tagspark.operators.resample import sample_versions
 
 
@@ -62,10 +63,12 @@ def high_alarm_limits(refs: DataFrame, nodes: DataFrame) -> DataFrame:
 def high_alarm_exceedances(samples: DataFrame, refs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Usable Float or Double samples above a high-alarm limit of an owner."""
     limits = high_alarm_limits(refs, nodes)
-    usable = sample_versions(samples).where(F.col("usable") & F.col("value_type").isin(*FLOAT_TYPES))
-    usable = usable.join(limits.select("node_id").distinct(), "node_id", "left_semi")
+    # Only tags with a limit are de-duplicated; the limits (one row per tag and
+    # owner) are broadcast when they fit, so the samples are not shuffled to meet them.
+    limited = sample_versions(samples, limits.select("node_id").distinct())
+    usable = limited.where(F.col("usable") & F.col("value_type").isin(*FLOAT_TYPES))
     return (
-        usable.join(limits, "node_id", "inner")
+        join_small(usable, limits, "node_id", "inner")
         .where(F.col("value") > F.col("limit_value"))
         .select("node_id", "timestamp", "value", "limit_value", "equipment")
     )

@@ -29,22 +29,9 @@ from tagspark.model import (
     RAW_NODE_SCHEMA,
 )
 from tagspark.operators import graph
+from tagspark.operators.joins import join_small
 from tagspark.session import cut_lineage
 
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join with `small` broadcast when it has at most `limit` rows, else shuffle.
-
-    Used where the join key has very few distinct values (reference types), so
-    a shuffle join would send most rows to a few tasks.
-    """
-    if small.limit(limit + 1).count() <= limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def crawl_tree(refs: DataFrame, skip_types: Iterable[str] = (), follow: DataFrame | None = None) -> DataFrame:
     """`nodeid, id, parentid`: depth-first numbering from Types, then Objects."""
     return graph.spanning_tree(refs, graph.CRAWL_ROOTS, skip_types, follow).select("nodeid", "id", "parentid")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tagspark.functions.values import numeric_value
 from tagspark.model import BAD_NODE_ID_UNKNOWN, NULL_TYPE, SAMPLE_COLUMNS, SLOT_COLUMNS, VALUE_COLUMNS
+from tagspark.operators.joins import join_small
 from tagspark.sources.tables import requested_ids, resolve_requests
 
 SERIES_FIELDS = ["timestamp", "quality", "value_type", "v_bool", "v_int", "v_double", "v_string", "seq"]
@@ -54,7 +55,7 @@ def refresh_current(current: DataFrame, samples: DataFrame) -> DataFrame:
 
 def latest_samples(samples: DataFrame, ids: DataFrame) -> DataFrame:
     """Newest stored sample (greatest timestamp, then seq) of each id in `ids`."""
-    wanted = samples.join(ids, "node_id", "left_semi").select(*SAMPLE_COLUMNS)
+    wanted = join_small(samples, ids, "node_id", "left_semi").select(*SAMPLE_COLUMNS)
     return latest_by(wanted, ["node_id"], ["timestamp", "seq"])
 
 
@@ -96,7 +97,7 @@ def read_history_raw(samples: DataFrame, requests: DataFrame, start: datetime, e
     """
     resolved = resolve_requests(requests).where(F.col("node_id").isNotNull())
     rows = in_range(samples, start, end).select(*SAMPLE_COLUMNS)
-    return rows.join(resolved, "node_id", "inner").select("pos", *SAMPLE_COLUMNS)
+    return join_small(rows, resolved, "node_id", "inner").select("pos", *SAMPLE_COLUMNS)
 
 
 def to_series(samples: DataFrame, requests: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -107,7 +108,7 @@ def to_series(samples: DataFrame, requests: DataFrame, start: datetime, end: dat
     so the range bounds how long it gets.
     """
     resolved = resolve_requests(requests).where(F.col("node_id").isNotNull())
-    rows = in_range(samples, start, end).join(requested_ids(requests), "node_id", "left_semi")
+    rows = join_small(in_range(samples, start, end), requested_ids(requests), "node_id", "left_semi")
     element = F.struct(*[F.col(c) for c in SERIES_FIELDS])
     series = rows.groupBy("node_id").agg(
         F.sort_array(F.collect_list(F.struct(F.col("timestamp").alias("k1"), F.col("seq").alias("k2"), element.alias("s")))).alias(

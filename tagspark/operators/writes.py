@@ -26,6 +26,7 @@ from tagspark.model import (
     STATUS_TYPE_MISMATCH,
 )
 from tagspark.operators.history import latest_by
+from tagspark.operators.joins import WIDE_BROADCAST_ROW_LIMIT, fits
 
 
 def _datatype_value_type(datatype):
@@ -108,8 +109,12 @@ def replace_history(samples: DataFrame, writes: DataFrame) -> tuple[DataFrame, D
     w = {c: f"_w_{c}" for c in ["quality", "value_type", *SLOT_COLUMNS, "write_id"]}
     winners = winners.select("node_id", "timestamp", "_hit", *[F.col(c).alias(a) for c, a in w.items()])
 
+    # A write batch is small next to the history: when it fits, both joins
+    # broadcast it and the history is never shuffled.
+    broadcast_ok = fits(winners, WIDE_BROADCAST_ROW_LIMIT)
+    write_keys = winners.select("node_id", "timestamp")
     stored_keys = samples.select("node_id", "timestamp").join(
-        winners.select("node_id", "timestamp"), ["node_id", "timestamp"], "left_semi"
+        F.broadcast(write_keys) if broadcast_ok else write_keys, ["node_id", "timestamp"], "left_semi"
     ).distinct()
     status = batch.join(stored_keys.withColumn("_stored", F.lit(True)), ["node_id", "timestamp"], "left").select(
         "write_id",
@@ -118,7 +123,9 @@ def replace_history(samples: DataFrame, writes: DataFrame) -> tuple[DataFrame, D
         F.when(F.col("_stored"), F.lit(STATUS_OK)).otherwise(F.lit(STATUS_NO_ENTRY_EXISTS)).alias("status"),
     )
 
-    merged = samples.select(*SAMPLE_COLUMNS).join(winners, ["node_id", "timestamp"], "left")
+    merged = samples.select(*SAMPLE_COLUMNS).join(
+        F.broadcast(winners) if broadcast_ok else winners, ["node_id", "timestamp"], "left"
+    )
     hit = F.col("_hit").eqNullSafe(True)
     replaced = [
         F.when(hit, F.col(w[c])).otherwise(F.col(c)).alias(c) if c in w else F.col(c)

@@ -221,7 +221,9 @@ def resample_all_tags_daily(
     UTC day; the written rows are returned.
     """
     samples = Tables(spark, tables_dir).tag_samples
-    daily = resample.resample_ids(samples, resample.all_tags(samples), start, end, DAY_SECONDS, "average")
+    daily = resample.resample_ids(
+        samples, resample.all_tags(samples), start, end, DAY_SECONDS, "average", ids_cover_samples=True
+    )
     target = f"{store.output_folder(spark, out_dir, 'daily-average')}/daily_average"
     daily.withColumn("day", F.to_date("bucket_start")).write.mode("overwrite").partitionBy("day").parquet(target)
     return spark.read.parquet(target).select(*daily.columns)
