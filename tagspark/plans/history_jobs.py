@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagspark.operators import assets, history, ingest, quality, resample, writes
+from tagspark.session import cut_lineage
 from tagspark.sinks import store
 from tagspark.sources.tables import Tables, table_path
 
@@ -54,9 +55,11 @@ def ingest_readings(
     """
     out = store.output_folder(spark, out_dir, "ingest")
     batch = batch_id or now.strftime("%Y%m%dT%H%M%S")
-    accepted, rejected = ingest.normalize_readings(Tables(spark, tables_dir).landed_readings, now)
-    store.append_batch(rejected, f"{out}/quarantine", batch)
-    return store.append_batch(accepted, f"{out}/history", batch)
+    # Typed once into the shared checkpoint folder: both outputs read it, so the
+    # de-duplication shuffle and the text parsing run once per batch.
+    typed = cut_lineage(ingest.type_readings(ingest.distinct_readings(Tables(spark, tables_dir).landed_readings), now))
+    store.append_batch(ingest.quarantined(typed), f"{out}/quarantine", batch)
+    return store.append_batch(ingest.accepted_samples(typed), f"{out}/history", batch)
 
 
 def ingest_quarantine(
