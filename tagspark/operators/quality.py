@@ -1,7 +1,7 @@
 """Data-quality reports over stored history and the current snapshot.
 
 Each report is a handful of aggregations. Where a report needs order within a
-tag (gaps, late arrivals), it first reduces rows to fixed-size time or arrival
+tag (gaps, late arrivals, quality transitions), it first reduces rows to fixed-size time or arrival
 blocks, so no task ever sorts one tag's whole history, even when one tag holds
 a large share of all rows.
 """
@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagspark.functions.values import severity, utc_day
+from tagspark.operators.history import latest_by
 from tagspark.operators.resample import sample_versions, to_micros
 
 
@@ -177,3 +178,47 @@ def approx_value_percentiles(samples: DataFrame, accuracy: int = 10_000) -> Data
         .agg(pct.alias("p"), F.count(F.lit(1)).alias("n"))
         .select("node_id", "day", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95"), "n")
     )
+
+
+def _severity_name(sev: Column) -> Column:
+    return F.when(sev == 0, F.lit("Good")).when(sev == 1, F.lit("Uncertain")).otherwise(F.lit("Bad"))
+
+
+def quality_transitions(samples: DataFrame, block_seconds: float = 60) -> DataFrame:
+    """Times at which a tag's quality severity (Good, Uncertain, Bad) changes.
+
+    Samples are the counted versions (greatest seq per tag and time), in time
+    order. A row is reported when its severity differs from the previous
+    sample's: node_id, timestamp, quality, from_severity, to_severity. A tag's
+    first sample is no transition.
+
+    Time is cut into blocks of `block_seconds`. Order inside a block comes from
+    a window over one tag's block; the sample before a block's first one is
+    the last sample of the tag's previous non-empty block, found by a window
+    over one row per block. No task sorts a whole tag's history.
+    """
+    width_us = int(round(block_seconds * 1_000_000))
+    t = F.unix_micros("timestamp")
+    versions = latest_by(samples.select("node_id", "timestamp", "seq", "quality"), ["node_id", "timestamp"], ["seq"])
+    rows = versions.select(
+        "node_id",
+        "timestamp",
+        "quality",
+        t.alias("t"),
+        F.least(severity("quality"), F.lit(2)).alias("sev"),
+        ((t - F.pmod(t, F.lit(width_us))) / F.lit(width_us)).cast("long").alias("block"),
+    )
+    in_block = Window.partitionBy("node_id", "block").orderBy("t")
+    rows = rows.withColumn("prev_sev", F.lag("sev").over(in_block))
+    blocks = rows.groupBy("node_id", "block").agg(F.max_by("sev", "t").alias("last_sev"))
+    earlier = Window.partitionBy("node_id").orderBy("block")
+    blocks = blocks.withColumn("before_block", F.lag("last_sev").over(earlier)).select("node_id", "block", "before_block")
+    joined = rows.join(blocks, ["node_id", "block"], "inner")
+    before = F.coalesce(F.col("prev_sev"), F.col("before_block"))
+    return joined.where(before.isNotNull() & (before != F.col("sev"))).select(
+        "node_id",
+        "timestamp",
+        "quality",
+        _severity_name(before).alias("from_severity"),
+        _severity_name(F.col("sev")).alias("to_severity"),
+    )

@@ -263,6 +263,11 @@ def late_arrivals(spark: SparkSession, tables_dir: str, lag_seconds: float = LAT
     return quality.late_arrivals(Tables(spark, tables_dir).tag_samples, lag_seconds)
 
 
+def quality_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a tag's quality severity in its stored history."""
+    return quality.quality_transitions(Tables(spark, tables_dir).tag_samples)
+
+
 def approx_active_tags_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.approx_active_tags_daily(Tables(spark, tables_dir).tag_samples)
 
