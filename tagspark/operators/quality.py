@@ -199,14 +199,24 @@ def quality_transitions(samples: DataFrame, block_seconds: float = 60) -> DataFr
     """
     width_us = int(round(block_seconds * 1_000_000))
     t = F.unix_micros("timestamp")
-    versions = latest_by(samples.select("node_id", "timestamp", "seq", "quality"), ["node_id", "timestamp"], ["seq"])
+    # One shuffle on (tag, block) serves the de-duplication (the block is a
+    # function of the time), the ordered window, the block summary and the
+    # join back; a hot tag is spread over its blocks.
+    keyed = samples.select(
+        "node_id",
+        "timestamp",
+        "seq",
+        "quality",
+        ((t - F.pmod(t, F.lit(width_us))) / F.lit(width_us)).cast("long").alias("block"),
+    ).repartition("node_id", "block")
+    versions = latest_by(keyed, ["node_id", "block", "timestamp"], ["seq"])
     rows = versions.select(
         "node_id",
+        "block",
         "timestamp",
         "quality",
-        t.alias("t"),
+        F.unix_micros("timestamp").alias("t"),
         F.least(severity("quality"), F.lit(2)).alias("sev"),
-        ((t - F.pmod(t, F.lit(width_us))) / F.lit(width_us)).cast("long").alias("block"),
     )
     in_block = Window.partitionBy("node_id", "block").orderBy("t")
     rows = rows.withColumn("prev_sev", F.lag("sev").over(in_block))
