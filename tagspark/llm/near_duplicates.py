@@ -136,12 +136,13 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text", "other").mapInArrow(compare, "a long, b long")
 
 
-def likely_pairs(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+def likely_pairs(members: DataFrame, texts: DataFrame, bands: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) of one band but different labels that may reach the similarity `least`.
 
     Their long signatures, one byte a register, are compared block against
     block in array operations, and only pairs within four standard deviations
-    of `least` come out, so a crowded band makes no list of all its pairs.
+    of `least` come out, so a crowded band makes no list of all its pairs. Two
+    texts that share several bands come out of the first one alone.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,23 +157,26 @@ def likely_pairs(members: DataFrame, texts: DataFrame, least: float) -> DataFram
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                (a, a_label, a_sketch), (b, b_label, b_sketch) = (columns(batch.column(c)[row].values) for c in ("block", "other"))
+                (a, a_label, a_sketch, a_bands), (b, b_label, b_sketch, b_bands) = (columns(batch.column(c)[row].values) for c in ("block", "other"))
                 alike = np.array([(b_sketch == one).sum(axis=1) >= floor for one in a_sketch])
                 left, right = np.nonzero(alike & (a_label[:, None] != b_label))
-                pair = np.sort(np.stack([a[left], b[right]]), axis=0)
+                shared = (a_bands[left] == b_bands[right]).argmax(axis=1)
+                here = a_bands[left, shared] == batch.column("band")[row].as_py()
+                pair = np.sort(np.stack([a[left[here]], b[right[here]]]), axis=0)
                 yield pa.record_batch([pa.array(pair[0]), pa.array(pair[1])], ["a", "b"])
 
-    def columns(block: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words, label, sketches = block.flatten()
-        return words.to_numpy(), label.to_numpy(), np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(block), SKETCH)
+    def columns(block: pa.StructArray) -> tuple[np.ndarray, ...]:
+        words, label, sketches, bands = block.flatten()
+        sketches = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8)
+        return words.to_numpy(), label.to_numpy(), sketches.reshape(len(block), SKETCH), bands.flatten().to_numpy().reshape(len(block), BANDS)
 
     wanted = texts.join(members.select("words").distinct(), "words", "left_semi").select("words", "text")
     sketches = stage(wanted.mapInArrow(sketch, "words long, sketch binary"), "sketches")
     counts = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
-    dealt = members.join(counts, "band").join(sketches, "words").withColumn("number", F.pmod(F.xxhash64("words"), "blocks"))
-    blocks = stage(dealt.groupBy("band", "number").agg(F.collect_list(F.struct("words", "label", "sketch")).alias("block")), "band-blocks")
+    dealt = members.join(counts, "band").join(sketches.join(bands, "words"), "words").withColumn("number", F.pmod(F.xxhash64("words"), "blocks"))
+    blocks = stage(dealt.groupBy("band", "number").agg(F.collect_list(F.struct("words", "label", "sketch", "bands")).alias("block")), "band-blocks")
     other = blocks.select("band", F.col("number").alias("later"), F.col("block").alias("other"))
-    return blocks.join(other, "band").where("number <= later").select("block", "other").mapInArrow(compare, "a long, b long").distinct()
+    return blocks.join(other, "band").where("number <= later").select("band", "block", "other").mapInArrow(compare, "a long, b long").distinct()
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -229,7 +233,7 @@ def find_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     labelled = met.join(labels.withColumnRenamed("node", "words"), "words", "left").withColumn("label", F.coalesce("label", "words"))
     mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("band")
     open_bands = labelled.join(mixed, "band").select("band", "words", "label")
-    rest = likely_pairs(stage(open_bands, "open-bands"), texts, least)
+    rest = likely_pairs(stage(open_bands, "open-bands"), texts, distinct.select("words", "bands"), least)
     tested = to_hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = stage(verified(rest.join(tested, ["a", "b"], "left_anti"), texts, least), "links")
     if more.take(1):
