@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
-BLOCK = 1 << 19
+SLICE_BYTES = 1 << 19
+BLOCK = 1 << 18
 STEP = np.uint64(0x9E3779B97F4A7C15)
 PRIME = 0xD6E8FEB86659FD93
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tagspark.llm.arrays import LOWER, NOT_SPACE, STEP, Slice, mix, ragged, text_slices
-from tagspark.llm.tables import stage
+from tagspark.llm.tables import map_batches, stage
 from tagspark.operators.joins import join_small
 
 GRAM = 12
@@ -166,7 +166,7 @@ def _scan(rows: DataFrame, own: list, edit_share: float, schema: StructType) ->
                 names = pa.array([ids.value[i] for i in item])
                 yield pa.record_batch([*columns, names.cast(pa.int64()) if pa.types.is_null(names.type) else names, pa.array(edits), pa.array(end)], schema.names)
 
-    return rows.mapInArrow(scan, schema)
+    return map_batches(rows, scan, schema)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

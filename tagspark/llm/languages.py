@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagspark.llm.arrays import ALNUM, FOLDED_VALUES, owners, runs, span_hashes, text_slices
-from tagspark.llm.tables import stage
+from tagspark.llm.tables import map_batches, stage
 from tagspark.operators.joins import join_small
 
 BUCKETS = 1 << 16
@@ -40,7 +40,7 @@ def word_likelihoods(docs: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
                 total += np.bincount((language * BUCKETS + bucket)[language >= 0], minlength=total.size).reshape(total.shape)
         yield pa.record_batch([pa.array(np.arange(BUCKETS)), pa.array(list(total.T))], ["bucket", "counts"])
 
-    rows = docs.select("text", "lang").mapInArrow(count, "bucket long, counts array<long>")
+    rows = map_batches(docs.select("text", "lang"), count, "bucket long, counts array<long>")
     sums = rows.groupBy("bucket").agg(*(F.sum(F.col("counts")[k]) for k in range(len(languages)))).collect()  # at most BUCKETS rows
     counts = np.full((len(languages), BUCKETS), 0.5)
     for bucket, *own in sums:
@@ -93,7 +93,7 @@ def identify_languages(pages: DataFrame, docs: DataFrame, languages: tuple[str,
     declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2})", 1))
     rows = pages.select("page_id", host.alias("host"), F.nullif(declared, F.lit("")).alias("declared"), visible_text(F.col("html")).alias("text"))
     id_type = pages.schema["page_id"].dataType.simpleString()
-    seen = stage(rows.mapInArrow(read, f"page_id {id_type}, host string, declared string, has_words boolean, text_share array<double>"), "page-texts")
+    seen = stage(map_batches(rows, read, f"page_id {id_type}, host string, declared string, has_words boolean, text_share array<double>"), "page-texts")
     seen = seen.withColumn("suffix", F.regexp_extract("host", r"\.([^.]+)$", 1))
 
     hosts = seen.groupBy("host", "suffix").agg(sums_of("text_share", size).alias("host_counts"))

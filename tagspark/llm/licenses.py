@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tagspark.llm.arrays import ALNUM, LOWER, runs, text_slices
+from tagspark.llm.tables import map_batches
 
 #: Phrases that name a license wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -153,7 +154,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
                 columns = [pa.array(values, TYPES[field.dataType]) for values, field in zip(zip(*rows), schema.fields[2:])]
                 yield pa.record_batch([batch.column("doc_id").slice(part.lo, len(sizes)), pa.array(sizes, pa.int64()), *columns], schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(scan, schema)
+    return map_batches(docs.select("doc_id", "text"), scan, schema)
 
 
 def _texts_with(plain: bytes, anchors: set[bytes], offsets: np.ndarray) -> set[int]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tagspark.llm.arrays import NOT_SPACE, owners, runs, span_hashes, text_slices, windows
-from tagspark.llm.tables import stage
+from tagspark.llm.tables import map_batches, stage
 from tagspark.operators.joins import join_small
 
 LINE_ENDS = np.isin(np.arange(256), list(b".,;:!?"))
@@ -108,7 +108,7 @@ def find_repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
     """
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), "text")
     id_kind = docs.schema["doc_id"].dataType
-    chunks = stage(texts.mapInArrow(_chunks, f"doc_id {id_kind.simpleString()}, text_key long, at int, chunk long"), "line-chunks")
+    chunks = stage(map_batches(texts, _chunks, f"doc_id {id_kind.simpleString()}, text_key long, at int, chunk long"), "line-chunks")
     source = F.struct("doc_id", "text_key", "at")
     repeated = chunks.groupBy("chunk").agg(F.min(source).alias("first"), F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a <> b").select("chunk", "first")
     places = chunks.join(repeated, "chunk").where("text_key <> first.text_key")
@@ -140,7 +140,7 @@ def find_repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
 
     both = pairs.join(involved, "text_key").join(other, "first_key")
     both = both.select("doc_id", "text_key", "first_doc_id", F.col("text").cast("binary").alias("text"), F.col("other").cast("binary").alias("other"), "places")
-    return both.mapInArrow(compare, schema)
+    return map_batches(both, compare, schema)
 
 
 def remove_repeated_passages(docs: DataFrame, least_words: int = 30, copy_share: float = 0.7) -> DataFrame:

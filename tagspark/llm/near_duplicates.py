@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagspark.llm.arrays import ALNUM, FOLDED_VALUES, STEP, Slice, mix, owners, runs, span_hashes, text_slices, windows
-from tagspark.llm.tables import stage
+from tagspark.llm.tables import map_batches, stage
 from tagspark.operators.joins import join_small
 
 SHINGLE_WORDS = 5
@@ -133,7 +133,7 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
     left = texts.select(F.col("words").alias("a"), "text")
     right = texts.select(F.col("words").alias("b"), F.col("text").alias("other"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text", "other").mapInArrow(compare, "a long, b long")
+    return map_batches(pairs.join(left, "a").join(right, "b").select("a", "b", "text", "other"), compare, "a long, b long")
 
 
 def likely_pairs(members: DataFrame, texts: DataFrame, bands: DataFrame, least: float) -> DataFrame:
@@ -171,12 +171,12 @@ def likely_pairs(members: DataFrame, texts: DataFrame, bands: DataFrame, least:
         return words.to_numpy(), label.to_numpy(), sketches.reshape(len(block), SKETCH), bands.flatten().to_numpy().reshape(len(block), BANDS)
 
     wanted = texts.join(members.select("words").distinct(), "words", "left_semi").select("words", "text")
-    sketches = stage(wanted.mapInArrow(sketch, "words long, sketch binary"), "sketches")
+    sketches = stage(map_batches(wanted, sketch, "words long, sketch binary"), "sketches")
     counts = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
     dealt = members.join(counts, "band").join(sketches.join(bands, "words"), "words").withColumn("number", F.pmod(F.xxhash64("words"), "blocks"))
     blocks = stage(dealt.groupBy("band", "number").agg(F.collect_list(F.struct("words", "label", "sketch", "bands")).alias("block")), "band-blocks")
     other = blocks.select("band", F.col("number").alias("later"), F.col("block").alias("other"))
-    return blocks.join(other, "band").where("number <= later").select("band", "block", "other").mapInArrow(compare, "a long, b long").distinct()
+    return map_batches(blocks.join(other, "band").where("number <= later").select("band", "block", "other"), compare, "a long, b long").distinct()
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -212,7 +212,7 @@ def find_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), "text")
-    signed = stage(rows.mapInArrow(_sign, f"doc_id {id_type}, text_key long, words long, shingles long, bands array<long>"), "signatures")
+    signed = stage(map_batches(rows, _sign, f"doc_id {id_type}, text_key long, words long, shingles long, bands array<long>"), "signatures")
     distinct = signed.where("shingles > 0").groupBy("words").agg(
         F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.first("bands").alias("bands"), F.count("*").alias("copies")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tagspark.llm.arrays import NOT_SPACE, STEP, Slice, Spans, mix, owners, runs, span_hashes, text_slices, windows
+from tagspark.llm.tables import map_batches
 from tagspark.operators.joins import join_small
 
 BUCKETS = 1 << 16
@@ -81,7 +82,7 @@ def count_grams(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     ids = trusted.select(F.col("doc_id").alias("_trusted")).where("_trusted is not null").distinct()
     rows = join_small(docs.select("doc_id", "text"), ids, F.col("doc_id") == F.col("_trusted"), "left")
     rows = rows.select("text", F.col("_trusted").isNotNull().alias("trusted"))
-    sums = rows.mapInArrow(count, "bucket long, trusted long, everything long").groupBy("bucket").agg(F.sum("trusted"), F.sum("everything"))
+    sums = map_batches(rows, count, "bucket long, trusted long, everything long").groupBy("bucket").agg(F.sum("trusted"), F.sum("everything"))
     counts = np.zeros((2, BUCKETS), np.int64)
     for bucket, own, everything in sums.collect():  # at most BUCKETS rows
         counts[:, bucket] = own, everything
@@ -121,5 +122,5 @@ def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.2)
                 yield pa.record_batch([batch.column("doc_id").slice(part.lo, texts), *columns, pa.array(mean)], schema.names)
 
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    scored = docs.select("doc_id", "text").mapInArrow(score, schema).withColumn("base_failed", failed)
+    scored = map_batches(docs.select("doc_id", "text"), score, schema).withColumn("base_failed", failed)
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))

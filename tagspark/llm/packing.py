@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tagspark.llm.tables import number_rows, stage
+from tagspark.llm.tables import map_batches, number_rows, stage
 from tagspark.llm.tokens import encoder_for, read_tokenizer
 
 
@@ -123,7 +123,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_tok
             row, piece, *rest = np.array(rows, np.int64).reshape(-1, 5).T
             yield pa.record_batch([batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, rest)], schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    return map_batches(docs.select("doc_id", "text"), cut, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_token: int = 1) -> DataFrame:
@@ -152,4 +152,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
             columns = [batch.column(c) for c in schema.names[:-2]]
             yield pa.record_batch([*columns, pa.array(sequence[at] + steps), pa.array(offset[at] + side * length)], schema.names)
 
-    return number_rows(pieces, "length", ["doc_id", "piece", "ids_crc32"], "_number").mapInArrow(place, schema)
+    return map_batches(number_rows(pieces, "length", ["doc_id", "piece", "ids_crc32"], "_number"), place, schema)

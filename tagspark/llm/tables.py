@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagspark.session import run_folder
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows that hold texts, in batches of a few megabytes.
+
+    By default a batch holds thousands of rows whatever their length. The
+    session's limit in bytes is lowered for that, and stays so, as Spark reads
+    it only when the result is computed.
+    """
+    conf = rows.sparkSession.conf
+    if int(conf.get(BATCH_LIMIT).rstrip("b")) > BATCH_BYTES:
+        conf.set(BATCH_LIMIT, str(BATCH_BYTES))
+    return rows.mapInArrow(function, schema)
+
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write `df` below the shared checkpoint folder and read it back.

@@ -24,13 +24,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from tagspark.llm.arrays import ragged, span_hashes, value_table
+from tagspark.llm.tables import map_batches
 
 CODE_POINTS = 0x110000
 UNKNOWN, SPACE, LETTER, DIGIT, OTHER, ODD = range(6)
 NO_RANK = np.int64(1 << 40)
-SLICE_CHARS = 1 << 20
-TABLE_BITS = 21
-POOL_IDS = 12_000_000
+SLICE_CHARS = 1 << 18
+TABLE_BITS = 20
+POOL_IDS = 6_000_000
 #: Endings that are pre-tokens of their own after an apostrophe.
 ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]
 
@@ -261,4 +262,4 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
 
     rows = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
     schema = StructType([rows.schema["doc_id"], StructField("n_bytes", LongType()), StructField("n_tokens", LongType())])
-    return rows.mapInArrow(count, schema).withColumn("over_limit", F.col("n_tokens") > limit)
+    return map_batches(rows, count, schema).withColumn("over_limit", F.col("n_tokens") > limit)
