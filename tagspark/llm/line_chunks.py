@@ -111,7 +111,7 @@ def find_repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
     chunks = stage(map_batches(texts, _chunks, f"doc_id {id_kind.simpleString()}, text_key long, at int, chunk long"), "line-chunks")
     source = F.struct("doc_id", "text_key", "at")
     repeated = chunks.groupBy("chunk").agg(F.min(source).alias("first"), F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a <> b").select("chunk", "first")
-    places = chunks.join(repeated, "chunk").where("text_key <> first.text_key")
+    places = join_small(chunks, stage(repeated, "repeated-chunks"), "chunk").where("text_key <> first.text_key")
     pairs = stage(
         places.groupBy("text_key", F.col("first.text_key").alias("first_key")).agg(
             F.first("first.doc_id").alias("first_doc_id"), F.collect_set(F.struct("at", F.col("first.at").alias("there"))).alias("places")
