@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagspark.functions.values import utc_day
 from tagspark.operators import assets, history, ingest, quality, resample, writes
 from tagspark.session import cut_lineage
 from tagspark.sinks import store
@@ -228,7 +229,7 @@ def resample_all_tags_daily(
         samples, resample.all_tags(samples), start, end, DAY_SECONDS, "average", ids_cover_samples=True
     )
     target = f"{store.output_folder(spark, out_dir, 'daily-average')}/daily_average"
-    daily.withColumn("day", F.to_date("bucket_start")).write.mode("overwrite").partitionBy("day").parquet(target)
+    daily.withColumn("day", utc_day("bucket_start")).repartition("day", F.pmod(F.xxhash64("node_id"), F.lit(8))).write.mode("overwrite").partitionBy("day").parquet(target)
     return spark.read.parquet(target).select(*daily.columns)
 
 

@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -40,8 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, registering one if unset.
 
     On a cluster `spark.checkpoint.dir` names a shared folder and is used as
-    is. Only when it is unset (a laptop or a test) is a fresh local folder
-    created and registered.
+    is; without it a cluster session raises an error. In a local session (a
+    laptop or a test) a fresh local folder is created and registered.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tagspark-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

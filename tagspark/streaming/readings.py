@@ -4,23 +4,21 @@ Landed readings arrive as Parquet files in a landing folder, in order of
 `received_at`. Every job types readings exactly like the batch ingest, except
 that a reading without a source time takes its own `received_at`.
 
-Redelivered messages are exact copies, so they share `received_at`. Copies
-are dropped by a de-duplication keyed by (reading_id, received_at) under a
-watermark on `received_at`: the state holds only the last `redelivery_window`
-of arrivals, while readings that are late in *source* time are kept however
-late they are.
-
-Sinks are restart-safe without a transactional table format:
-
-* appends go to one folder per micro-batch id (`batch=<id>`), overwritten if
-  the batch is replayed after a failure;
-* running aggregates are kept as an update log: each micro-batch writes only
-  the rows it changed, carrying absolute values (running totals from the
-  state store), to its own `batch=<id>` folder, and readers take the newest
-  row per key. A batch costs one write of its own updates, however large the
-  table has grown, and `compact_updates` folds the log into one snapshot;
-* the current-value snapshot is upserted: a micro-batch rewrites only the
-  hash buckets it touches, so replaying a batch gives the same rows.
+Redelivered messages are exact copies, so they share `reading_id` and
+`received_at`. Every micro-batch looks its readings up among those that earlier
+batches took, which are logged by arrival day; only the days that occur in the
+batch are read. No watermark is involved: a reading counts exactly once, however
+long after the others it is delivered.
+
+Sinks are restart-safe without a transactional table format. Every micro-batch
+writes to folders of its own (`batch=<id>`), which a replay after a failure
+writes again, and nothing else is ever overwritten:
+
+* accepted and quarantined readings are appended;
+* hourly and gateway figures are partial sums, added up when read;
+* current values are the newest reading of each tag in the batch; reading the
+  table picks the newest of all. `compact_updates` folds such a log into one
+  snapshot.
 """
 
 from __future__ import annotations
@@ -32,14 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from tagspark.functions.values import floor_to, is_usable, numeric_value
-from tagspark.model import LANDED_SCHEMA, SAMPLE_COLUMNS
+from tagspark.functions.values import floor_to, is_usable, numeric_value, utc_day
+from tagspark.model import LANDED_SCHEMA, SAMPLE_COLUMNS, SAMPLE_SCHEMA
 from tagspark.operators.history import latest_by
 from tagspark.operators.ingest import accepted_samples, quarantined, type_readings
 from tagspark.session import cut_lineage
 
-DEFAULT_REDELIVERY_WINDOW = "1 hour"
-DEFAULT_SNAPSHOT_BUCKETS = 64
 LATE_SECONDS = 3600
 
 
@@ -51,9 +47,19 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     return reader.parquet(landing_dir)
 
 
-def drop_redeliveries(stream: DataFrame, redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
-    """Drop redelivered copies, which share reading_id and received_at."""
-    return stream.withWatermark("received_at", redelivery_window).dropDuplicates(["reading_id", "received_at"])
+def take_new_readings(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """The readings of a micro-batch that no earlier batch took, one row each; logs their ids in `seen_dir`."""
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(["reading_id"]).withColumn("arrival_day", utc_day("received_at"))
+    seen = read_table(spark, seen_dir)
+    if seen is not None:
+        days = [r[0] for r in rows.select("arrival_day").distinct().collect()]  # one row per arrival day
+        earlier = seen.where((F.col("batch") < batch_id) & F.col("arrival_day").isin(days))
+        rows = rows.join(earlier.select("reading_id"), "reading_id", "left_anti")
+    new = cut_lineage(rows)
+    log = new.select("reading_id", "arrival_day").write.mode("overwrite").partitionBy("arrival_day")
+    log.parquet(f"{seen_dir.rstrip('/')}/batch={batch_id}")
+    return new.select(*batch.columns)
 
 
 def typed_stream(stream: DataFrame) -> DataFrame:
@@ -69,71 +75,45 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def merge_partitions(
-    updates: DataFrame, table_dir: str, keys: list[str], order: list[str], partition_col: str
-) -> None:
-    """Upsert `updates` into a partitioned Parquet table, rewriting only the
-    partitions the updates touch; per key, the greatest `order` row wins."""
-    spark = updates.sparkSession
-    # One small row per touched partition value.
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    columns = updates.columns
-    current = read_table(spark, table_dir)
-    if current is not None:
-        old = current.where(F.col(partition_col).isin(touched)).select(*columns)
-        merged = latest_by(old.unionByName(updates), keys, order).select(*columns)
-    else:
-        merged = updates
-    # One writer task per touched partition value, so each value is rewritten as one file.
-    merged = cut_lineage(merged.repartition(partition_col))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table_dir)
-    )
-
-
 def append_updates(updates: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write one micro-batch's changed rows as `batch=<id>`; a replayed batch overwrites its own folder."""
     updates.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
 
 
-def latest_updates(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame | None:
-    """The newest row per key of an update log (later batches win); None before the first batch."""
+def latest_updates(spark: SparkSession, table_dir: str, keys: list[str], order: tuple[str, ...] = ("batch",)) -> DataFrame | None:
+    """The row of each key that is greatest in `order` (by default, of the latest batch); None before the first batch."""
     log = read_table(spark, table_dir)
     if log is None:
         return None
     columns = [c for c in log.columns if c != "batch"]
-    return latest_by(log, keys, ["batch"]).select(*columns)
+    return latest_by(log, keys, list(order)).select(*columns)
 
 
-def compact_updates(spark: SparkSession, table_dir: str, keys: list[str], out_dir: str) -> DataFrame | None:
+def compact_updates(
+    spark: SparkSession, table_dir: str, keys: list[str], out_dir: str, order: tuple[str, ...] = ("batch",)
+) -> DataFrame | None:
     """Fold an update log into one snapshot written to `out_dir` (never over the log) and return it."""
     if out_dir.rstrip("/") == table_dir.rstrip("/"):
         raise ValueError("write the compacted snapshot to a new folder")
-    latest = latest_updates(spark, table_dir, keys)
+    latest = latest_updates(spark, table_dir, keys, order)
     if latest is None:
         return None
     latest.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
-def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str, output_mode: str, trigger: dict | None) -> StreamingQuery:
-    writer = df.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+def _start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _seen_dir(checkpoint_dir: str) -> str:
+    """The log of taken readings stands beside the query's checkpoint and lives as long."""
+    return f"{checkpoint_dir.rstrip('/')}-seen"
 
 
 def start_ingest(
-    stream: DataFrame,
-    history_dir: str,
-    quarantine_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
+    stream: DataFrame, history_dir: str, quarantine_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Continuously type landed readings into history samples and quarantine.
 
@@ -142,11 +122,11 @@ def start_ingest(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        typed = cut_lineage(typed_stream(batch))
-        accepted_samples(typed).write.mode("overwrite").parquet(f"{history_dir.rstrip('/')}/batch={batch_id}")
-        quarantined(typed).write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/batch={batch_id}")
+        typed = cut_lineage(typed_stream(take_new_readings(batch, batch_id, _seen_dir(checkpoint_dir))))
+        append_updates(accepted_samples(typed), history_dir, batch_id)
+        append_updates(quarantined(typed), quarantine_dir, batch_id)
 
-    return _start(drop_redeliveries(stream, redelivery_window), sink, checkpoint_dir, "append", trigger)
+    return _start(stream, sink, checkpoint_dir, trigger)
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
@@ -154,139 +134,92 @@ def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     return spark.read.parquet(history_dir).select(*SAMPLE_COLUMNS)
 
 
-def start_current_values(
-    stream: DataFrame,
-    snapshot_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    buckets: int = DEFAULT_SNAPSHOT_BUCKETS,
-) -> StreamingQuery:
-    """Keep a current-value snapshot (one row per tag) up to date.
+def start_current_values(stream: DataFrame, snapshot_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the current value of every tag (greatest source time, then seq).
 
-    Each micro-batch reduces its accepted readings to the newest per tag
-    (greatest source time, then seq) and merges them into the snapshot, so a
-    late reading replaces the value only when it is newer. The snapshot is
-    partitioned by a hash bucket of the tag id. Copies need no de-duplication
-    here: the merge keeps one row per tag whatever it sees twice.
+    Each micro-batch appends its newest accepted reading per tag; a late one
+    only counts if it is newer than all others. Copies need no check, as they
+    cannot change which reading is newest.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         accepted = accepted_samples(typed_stream(batch))
-        latest = latest_by(accepted, ["node_id"], ["timestamp", "seq"]).select(*SAMPLE_COLUMNS)
-        latest = latest.withColumn("bucket", F.pmod(F.xxhash64("node_id"), F.lit(buckets)).cast("int"))
-        merge_partitions(latest, snapshot_dir, ["node_id"], ["timestamp", "seq"], "bucket")
+        append_updates(latest_by(accepted, ["node_id"], ["timestamp", "seq"]).select(*SAMPLE_COLUMNS), snapshot_dir, batch_id)
 
-    return _start(stream, sink, checkpoint_dir, "append", trigger)
+    return _start(stream, sink, checkpoint_dir, trigger)
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    return spark.read.parquet(snapshot_dir).select(*SAMPLE_COLUMNS)
+    """The current value of every tag seen by `start_current_values`."""
+    latest = latest_updates(spark, snapshot_dir, ["node_id"], ("timestamp", "seq"))
+    return spark.createDataFrame([], SAMPLE_SCHEMA) if latest is None else latest.select(*SAMPLE_COLUMNS)
 
 
-def start_hourly_average(
-    stream: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
-) -> StreamingQuery:
+def start_hourly_average(stream: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Hourly (epoch-aligned, by source time) sums and counts of usable readings per tag.
 
-    The state store keeps the running totals of every (tag, hour); a late
-    reading updates its own hour, and each micro-batch appends the new totals
-    of the hours it changed to the update log at `table_dir`.
+    Each micro-batch appends what its new readings add to their hours, late
+    readings to their own hour.
     """
-    typed = typed_stream(drop_redeliveries(stream, redelivery_window))
-    # The numeric value is projected once and the usable test is folded into
-    # the aggregate; a filter here would be pushed down and inline the whole
-    # typing expression once per reference.
-    keyed = typed.select(
-        "node_id",
-        floor_to("timestamp", 3600).alias("hour_start"),
-        "quality",
-        F.col("reason").isNull().alias("_accepted"),
-        numeric_value("typed.").alias("value"),
-    )
-    usable = F.col("_accepted") & is_usable(F.col("value"))
-    totals = keyed.groupBy("node_id", "hour_start").agg(
-        F.sum(F.when(usable, F.col("value"))).alias("total"), F.count_if(usable).alias("readings")
-    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        append_updates(batch, table_dir, batch_id)
+        typed = typed_stream(take_new_readings(batch, batch_id, _seen_dir(checkpoint_dir)))
+        # The numeric value is projected once and the usable test is folded into
+        # the aggregate; a filter here would be pushed down and inline the whole
+        # typing expression once per reference.
+        keyed = typed.select(
+            "node_id",
+            floor_to("timestamp", 3600).alias("hour_start"),
+            "quality",
+            F.col("reason").isNull().alias("_accepted"),
+            numeric_value("typed.").alias("value"),
+        )
+        usable = F.col("_accepted") & is_usable(F.col("value"))
+        totals = keyed.groupBy("node_id", "hour_start").agg(
+            F.sum(F.when(usable, F.col("value"))).alias("total"), F.count_if(usable).alias("readings")
+        )
+        append_updates(totals, table_dir, batch_id)
 
-    return _start(totals, sink, checkpoint_dir, "update", trigger)
+    return _start(stream, sink, checkpoint_dir, trigger)
 
 
 def read_hourly_average(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = latest_updates(spark, table_dir, ["node_id", "hour_start"])
-    if t is None:
+    """Average and number of readings of every tag and hour with a usable reading."""
+    parts = read_table(spark, table_dir)
+    if parts is None:
         return spark.createDataFrame([], "node_id string, hour_start timestamp, avg_value double, readings bigint")
-    # Hours whose readings were all unusable (or rejected) keep a zero count in the log.
-    return t.where(F.col("readings") > 0).select(
-        "node_id", "hour_start", (F.col("total") / F.col("readings")).alias("avg_value"), F.col("readings").cast("long")
-    )
+    sums = parts.groupBy("node_id", "hour_start").agg(F.sum("total").alias("total"), F.sum("readings").alias("readings"))
+    return sums.where(F.col("readings") > 0).select("node_id", "hour_start", (F.col("total") / F.col("readings")).alias("avg_value"), "readings")
 
 
 def start_gateway_health(
-    stream: DataFrame,
-    rows_dir: str,
-    readings_dir: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-    redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
-    late_seconds: int = LATE_SECONDS,
-) -> tuple[StreamingQuery, StreamingQuery]:
+    stream: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None, late_seconds: int = LATE_SECONDS
+) -> StreamingQuery:
     """Per gateway and arrival hour: delivered rows, distinct readings, rejects and late readings.
 
-    Two queries share the landing stream: one counts every delivered row, the
-    other counts distinct readings after dropping copies. Both group by the
-    arrival hour under the watermark, so their state ends with the hour.
+    Each micro-batch appends its delivered rows and what its new readings add.
     """
-    delivered = (
-        stream.withWatermark("received_at", redelivery_window)
-        .groupBy("gateway", F.window("received_at", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select("gateway", F.col("window.start").alias("hour_start"), "rows")
-    )
-    typed = typed_stream(drop_redeliveries(stream, redelivery_window))
-    accepted = F.col("reason").isNull()
-    late = accepted & (F.unix_micros("received_at") - F.unix_micros("timestamp") > F.lit(late_seconds * 1_000_000))
-    distinct = (
-        typed.groupBy("gateway", F.window("received_at", "1 hour"))
-        .agg(
+    hour = floor_to("received_at", 3600).alias("hour_start")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        typed = typed_stream(take_new_readings(batch, batch_id, _seen_dir(checkpoint_dir)))
+        accepted = F.col("reason").isNull()
+        late = accepted & (F.unix_micros("received_at") - F.unix_micros("timestamp") > F.lit(late_seconds * 1_000_000))
+        new = typed.groupBy("gateway", hour).agg(
             F.count(F.lit(1)).alias("distinct_readings"),
             F.count_if(~accepted).alias("rejected"),
             F.count_if(late).alias("late"),
         )
-        .select("gateway", F.col("window.start").alias("hour_start"), "distinct_readings", "rejected", "late")
-    )
-    def sink_to(table_dir: str):
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            append_updates(batch, table_dir, batch_id)
-
-        return sink
-
-    q1 = _start(delivered, sink_to(rows_dir), f"{checkpoint_dir.rstrip('/')}/rows", "update", trigger)
-    q2 = _start(distinct, sink_to(readings_dir), f"{checkpoint_dir.rstrip('/')}/readings", "update", trigger)
-    return q1, q2
-
-
-def read_gateway_health(spark: SparkSession, rows_dir: str, readings_dir: str) -> DataFrame:
-    rows = latest_updates(spark, rows_dir, ["gateway", "hour_start"])
-    if rows is None:
-        rows = spark.createDataFrame([], "gateway string, hour_start timestamp, rows bigint")
-    rows = rows.select("gateway", "hour_start", "rows")
-    readings = latest_updates(spark, readings_dir, ["gateway", "hour_start"])
-    if readings is None:
-        readings = spark.createDataFrame([], "gateway string, hour_start timestamp, distinct_readings bigint, rejected bigint, late bigint")
-    readings = readings.select("gateway", "hour_start", "distinct_readings", "rejected", "late")
-    joined = rows.join(readings, ["gateway", "hour_start"], "left")
-    return joined.select(
-        "gateway",
-        "hour_start",
-        F.col("rows").cast("long"),
-        F.coalesce("distinct_readings", F.lit(0)).cast("long").alias("distinct_readings"),
-        F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
-        F.coalesce("late", F.lit(0)).cast("long").alias("late"),
-    )
+        rows = batch.groupBy("gateway", hour).agg(F.count(F.lit(1)).alias("rows"))
+        append_updates(rows.join(new, ["gateway", "hour_start"], "left"), table_dir, batch_id)
+
+    return _start(stream, sink, checkpoint_dir, trigger)
+
+
+def read_gateway_health(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The figures of every gateway and arrival hour, added up over all micro-batches."""
+    figures = ["rows", "distinct_readings", "rejected", "late"]
+    parts = read_table(spark, table_dir)
+    if parts is None:
+        return spark.createDataFrame([], "gateway string, hour_start timestamp, " + ", ".join(f"{c} bigint" for c in figures))
+    return parts.groupBy("gateway", "hour_start").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in figures))

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagspark.functions.values import floor_to, is_usable, numeric_value
-from tagspark.model import SAMPLE_COLUMNS
+from tagspark.model import LANDED_SCHEMA, SAMPLE_COLUMNS
 from tagspark.operators.history import latest_by
 from tagspark.operators.ingest import accepted_samples, distinct_readings, type_readings
 from tagspark.sources.tables import table_path
@@ -104,14 +104,14 @@ def test_stream_hourly_average_equals_batch(spark, folder, scratch_dir):
 
 
 def test_stream_gateway_health_equals_batch(spark, folder, scratch_dir):
-    rows_dir, readings_dir = os.path.join(scratch_dir, "rows"), os.path.join(scratch_dir, "readings")
+    table = os.path.join(scratch_dir, "health")
     _run_two_phases(
         spark,
         folder,
         scratch_dir,
-        lambda s: rs.start_gateway_health(s, rows_dir, readings_dir, os.path.join(scratch_dir, "checkpoint")),
+        lambda s: rs.start_gateway_health(s, table, os.path.join(scratch_dir, "checkpoint")),
     )
-    streamed = rs.read_gateway_health(spark, rows_dir, readings_dir)
+    streamed = rs.read_gateway_health(spark, table)
     landed = spark.read.parquet(table_path(folder, "landed_readings"))
     hour = floor_to("received_at", 3600).alias("hour_start")
     rows = landed.groupBy("gateway", hour).agg(F.count(F.lit(1)).alias("rows"))
@@ -135,3 +135,38 @@ def test_update_log_compacts_to_latest_rows(spark, scratch_dir):
     rs.append_updates(spark.createDataFrame([("a", 3)], "k string, v int"), log, 1)  # batch 1 replayed
     compacted = rs.compact_updates(spark, log, ["k"], os.path.join(scratch_dir, "compacted"))
     assert sorted(tuple(r) for r in compacted.collect()) == [("a", 3), ("b", 1)]
+
+
+def test_readings_delivered_hours_late_count_exactly_once(spark, scratch_dir):
+    """Made-up readings of two gateways: one reconnects after hours, and an old reading is delivered again."""
+    landing, run = os.path.join(scratch_dir, "landing"), lambda name: os.path.join(scratch_dir, name)
+
+    def land(*rows):
+        text = [(i, f"2025-03-01T{t}:00:00Z", g, "ns=2;s=A", str(float(i)), "Double", 0, f"2025-03-01T{s}:30:00Z") for i, t, g, s in rows]
+        df = spark.createDataFrame(text, "reading_id long, received_at string, gateway string, node_id string, value string, value_type string, quality long, source_time string")
+        df.select(*(F.col(f.name).cast(f.dataType) for f in LANDED_SCHEMA)).coalesce(1).write.mode("append").parquet(landing)
+
+    arrivals = [[(1, "10", "g1", "09")], [(2, "11", "g1", "09")], [(3, "07", "g2", "06"), (4, "12", "g1", "09")], [(1, "10", "g1", "09"), (3, "07", "g2", "06")]]
+    for rows in arrivals:  # every arrival restarts the queries
+        land(*rows)
+        stream = rs.landed_stream(spark, landing)
+        for query in (
+            rs.start_ingest(stream, run("history"), run("quarantine"), run("c1")),
+            rs.start_hourly_average(stream, run("hourly"), run("c2")),
+            rs.start_gateway_health(stream, run("health"), run("c3")),
+        ):
+            query.awaitTermination()
+    assert sorted(r.seq for r in rs.read_history(spark, run("history")).collect()) == [1, 2, 3, 4]
+    assert sorted((r.avg_value, r.readings) for r in rs.read_hourly_average(spark, run("hourly")).collect()) == [(7 / 3, 3), (3.0, 1)]
+    health = {(r.gateway, r.hour_start.hour): (r.rows, r.distinct_readings) for r in rs.read_gateway_health(spark, run("health")).collect()}
+    assert health == {("g1", 10): (2, 1), ("g1", 11): (1, 1), ("g1", 12): (1, 1), ("g2", 7): (2, 1)}
+
+
+def test_a_replayed_batch_of_current_values_loses_no_tag(spark, scratch_dir):
+    log = os.path.join(scratch_dir, "log")
+    rows = lambda *r: spark.createDataFrame(r, "node_id string, timestamp int, seq int")
+    rs.append_updates(rows(("a", 5, 1), ("b", 5, 2)), log, 0)
+    rs.append_updates(rows(("a", 9, 3)), log, 1)
+    rs.append_updates(rows(("a", 9, 3), ("c", 1, 4), ("b", 4, 5)), log, 1)  # replayed in full after a crash
+    latest = rs.latest_updates(spark, log, ["node_id"], ("timestamp", "seq"))
+    assert sorted(tuple(r) for r in latest.collect()) == [("a", 9, 3), ("b", 5, 2), ("c", 1, 4)]
