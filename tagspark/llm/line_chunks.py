@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tagspark.llm.arrays import NOT_SPACE, owners, runs, span_hashes, text_slices, windows
+from tagspark.llm.arrays import NOT_SPACE, mix, owners, runs, span_hashes, text_slices, windows
 from tagspark.llm.tables import map_batches, stage
 from tagspark.operators.joins import join_small
 
@@ -30,8 +30,13 @@ LINE_ENDS = np.isin(np.arange(256), list(b".,;:!?"))
 WORD = re.compile(rb"\S+")
 
 
-def chunk_keys(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(row, byte position, hash) of the chunks that each text's lines choose."""
+def chunk_keys(texts: pa.Array, least_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, byte position and hash of the chunks that each text's lines choose, and short hashes of the words beside them.
+
+    A passage of `least_words` that holds a chunk reaches half of the missing
+    words beyond it on one side at least; these words are hashed on either
+    side (-1 where the text has too few).
+    """
     for part in text_slices(texts):
         words = runs(part, NOT_SPACE)
         if not len(words.starts):
@@ -53,14 +58,15 @@ def chunk_keys(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         lower[1:] &= ~beside | (keys[1:] <= keys[:-1])
         lower[:-1] &= ~beside | (keys[:-1] <= keys[1:])
         chosen = np.flatnonzero(lower)
-        yield part.lo + text[chosen], words.starts[starts[at[chosen]]] - part.offsets[text[chosen]], keys[chosen]
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, at, key in chunk_keys(batch.column("text")):
-            ids = batch.column("doc_id").take(pa.array(row)), batch.column("text_key").take(pa.array(row))
-            yield pa.record_batch([*ids, pa.array(at.astype(np.int32)), pa.array(key.view(np.int64))], ["doc_id", "text_key", "at", "chunk"])
+        text, opens, closes = text[chosen], starts[at[chosen]], ends[at[chosen] + 1] + 1
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(span_hashes(part.data, words.starts, words.ends))])
+        reach = np.maximum(0, least_words - (closes - opens) + 1) // 2
+        left, right = opens - reach, closes + reach
+        before = mix(sums[opens] - sums[np.maximum(left, 0)]) >> np.uint64(49)
+        after = mix(sums[np.minimum(right, len(sums) - 1)] - sums[closes]) >> np.uint64(49)
+        before = np.where(left >= words.first[text], before.astype(np.int16), -1)
+        after = np.where(right <= words.first[text + 1], after.astype(np.int16), -1)
+        yield part.lo + text, words.starts[opens] - part.offsets[text], keys[chosen], before, after
 
 
 def agreement(a: np.ndarray, b: np.ndarray) -> int:
@@ -108,10 +114,20 @@ def find_repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
     """
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), "text")
     id_kind = docs.schema["doc_id"].dataType
-    chunks = stage(map_batches(texts, _chunks, f"doc_id {id_kind.simpleString()}, text_key long, at int, chunk long"), "line-chunks")
-    source = F.struct("doc_id", "text_key", "at")
-    repeated = chunks.groupBy("chunk").agg(F.min(source).alias("first"), F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a <> b").select("chunk", "first")
-    places = join_small(chunks, stage(repeated, "repeated-chunks"), "chunk").where("text_key <> first.text_key")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, at, key, before, after in chunk_keys(batch.column("text"), least_words):
+                ids = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "text_key")]
+                rest = [pa.array(at.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(before.astype(np.int16)), pa.array(after.astype(np.int16))]
+                yield pa.record_batch([*ids, *rest], ["doc_id", "text_key", "at", "chunk", "before", "after"])
+
+    chunks = stage(map_batches(texts, choose, f"doc_id {id_kind.simpleString()}, text_key long, at int, chunk long, before short, after short"), "line-chunks")
+    repeated = chunks.groupBy("chunk").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a <> b").select("chunk")
+    shared = join_small(chunks, stage(repeated, "repeated-chunks"), "chunk")
+    firsts = stage(shared.groupBy("chunk").agg(F.min(F.struct("doc_id", "text_key", "at", "before", "after")).alias("first")), "first-chunks")
+    reaches = "(before >= 0 and before = first.before) or (after >= 0 and after = first.after)"
+    places = join_small(chunks, firsts, "chunk").where("text_key <> first.text_key").where(reaches)
     pairs = stage(
         places.groupBy("text_key", F.col("first.text_key").alias("first_key")).agg(
             F.first("first.doc_id").alias("first_doc_id"), F.collect_set(F.struct("at", F.col("first.at").alias("there"))).alias("places")
