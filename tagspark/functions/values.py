@@ -45,6 +45,34 @@ def utc_day(ts) -> Column:
     return F.date_from_unix_date(_floor_div(F.unix_micros(t), 86_400_000_000).cast("int"))
 
 
+def rfc3339(ts) -> Column:
+    """A timestamp as RFC 3339 text in UTC, whatever the session time zone.
+
+    Whole seconds have no fraction, whole milliseconds three digits, others six.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    micros = F.unix_micros(t)
+    second = F.pmod(_floor_div(micros, 1_000_000), F.lit(86_400))
+    fraction = F.pmod(micros, F.lit(1_000_000))
+
+    def digits(number: Column, width: int) -> Column:
+        return F.lpad(number.cast("long").cast("string"), width, "0")
+
+    return F.concat(
+        utc_day(t).cast("string"),
+        F.lit("T"),
+        digits(F.floor(second / 3600), 2),
+        F.lit(":"),
+        digits(F.floor(second / 60) % 60, 2),
+        F.lit(":"),
+        digits(second % 60, 2),
+        F.when(fraction == 0, F.lit(""))
+        .when(fraction % 1000 == 0, F.concat(F.lit("."), digits(fraction / 1000, 3)))
+        .otherwise(F.concat(F.lit("."), digits(fraction, 6))),
+        F.lit("+00:00"),
+    )
+
+
 def floor_to(ts, seconds: int) -> Column:
     """Start of the epoch-aligned interval of `seconds` holding a timestamp."""
     t = F.col(ts) if isinstance(ts, str) else ts

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagspark.functions.values import numeric_value
+from tagspark.functions.values import numeric_value, rfc3339
 from tagspark.model import BAD_NODE_ID_UNKNOWN, NULL_TYPE, SAMPLE_COLUMNS, SLOT_COLUMNS, VALUE_COLUMNS
 from tagspark.operators.joins import join_small
 from tagspark.sources.tables import requested_ids, resolve_requests
@@ -142,9 +142,27 @@ def numeric_view(samples: DataFrame, missing: str = "null") -> DataFrame:
     return samples.select("node_id", value.alias("value"), F.col("quality").cast("long"), "timestamp")
 
 
+def export_view(samples: DataFrame) -> DataFrame:
+    """Samples in the forms other systems read: one row per input row.
+
+    Numbers as in `numeric_view` with NaN for String and Null values; the
+    time as RFC 3339 text in UTC, with no, three or six digits of a second as
+    needed, and as seconds since the epoch.
+    """
+    numbers = numeric_view(samples, missing="nan")
+    return numbers.select(
+        "node_id",
+        "value",
+        "quality",
+        rfc3339("timestamp").alias("timestamp"),
+        (F.unix_micros("timestamp").cast("double") / F.lit(1e6)).alias("epoch_seconds"),
+    )
+
+
 __all__ = [
     "VALUE_COLUMNS",
     "compact_history",
+    "export_view",
     "from_series",
     "in_range",
     "latest_by",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagspark.functions.values import utc_day
-from tagspark.operators import assets, history, ingest, quality, resample, writes
+from tagspark.operators import assets, equipment_state, history, ingest, quality, resample, writes
 from tagspark.session import cut_lineage
 from tagspark.sinks import store
 from tagspark.sources.tables import Tables, table_path
@@ -34,6 +34,8 @@ RESAMPLE_SECONDS = 3600
 MONTH_START = datetime(2025, 3, 1, tzinfo=UTC)
 MONTH_END = datetime(2025, 4, 1, tzinfo=UTC)
 DAY_SECONDS = 86400
+FIRST_GRID_HOUR = datetime(2025, 3, 1, 1, tzinfo=UTC)
+PUMP_TYPE = "ns=1;s=PumpType"
 STALE_AS_OF = datetime(2025, 4, 1, tzinfo=UTC)
 STALE_MAX_AGE_SECONDS = 6 * 3600
 GAP_SECONDS = 4 * 3600
@@ -125,6 +127,12 @@ def publish_numeric_history(spark: SparkSession, tables_dir: str, out_dir: str |
     return store.write_snapshot(history.numeric_view(Tables(spark, tables_dir).tag_samples), target)
 
 
+def export_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the history with text and epoch-second times to `<out_dir>/history_export` and return it."""
+    target = f"{store.output_folder(spark, out_dir, 'history-export')}/history_export"
+    return store.write_snapshot(history.export_view(Tables(spark, tables_dir).tag_samples), target)
+
+
 def refresh_current_from_history(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, current_dir: str | None = None
 ) -> DataFrame:
@@ -295,3 +303,17 @@ def writable_tag_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return assets.dangling_references(t.address_refs, t.address_nodes)
+
+
+def machine_runtime_daily(spark: SparkSession, tables_dir: str, until: datetime = MONTH_END) -> DataFrame:
+    """Running, stopped and unknown time and starts of every machine per day."""
+    return equipment_state.machine_runtime_daily(Tables(spark, tables_dir).tag_samples, until)
+
+
+def pump_hourly_state(
+    spark: SparkSession, tables_dir: str, first_hour: datetime = FIRST_GRID_HOUR, last_hour: datetime = MONTH_END
+) -> DataFrame:
+    """Last known tag values of every pump on an hourly grid."""
+    t = Tables(spark, tables_dir)
+    pumps = equipment_state.equipment_of_type(t.address_refs, PUMP_TYPE)
+    return equipment_state.pump_hourly_state(t.tag_samples, pumps, first_hour, last_hour)
