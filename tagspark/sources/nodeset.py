@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagspark.operators.graph import rank_rows
+from tagspark.session import cut_lineage
+from tagspark.sources.model_check import is_well_formed
 from tagspark.model import (
     NODECLASS_DATA_TYPE,
     NODECLASS_METHOD,
@@ -77,13 +79,43 @@ _REFERENCE = T.StructType(
         T.StructField("_VALUE", T.StringType()),
     ]
 )
+# Built-in value types of the format; a value is one of them or a `ListOf` them.
+VALUE_TYPES = [
+    "Boolean",
+    "SByte",
+    "Byte",
+    "Int16",
+    "UInt16",
+    "Int32",
+    "UInt32",
+    "Int64",
+    "UInt64",
+    "Float",
+    "Double",
+    "String",
+    "DateTime",
+    "Guid",
+    "ByteString",
+    "XmlElement",
+    "NodeId",
+    "ExpandedNodeId",
+    "StatusCode",
+    "QualifiedName",
+    "LocalizedText",
+    "ExtensionObject",
+    "Variant",
+]
+_VALUE = T.StructType(
+    [T.StructField(t, T.StringType()) for t in VALUE_TYPES]
+    + [T.StructField(f"ListOf{t}", T.StructType([T.StructField(t, T.ArrayType(T.StringType()))])) for t in VALUE_TYPES]
+)
 _NODE = T.StructType(
     [T.StructField(f"_{a}", T.StringType()) for a in NODE_ATTRIBUTES]
     + [
         T.StructField("DisplayName", T.StringType()),
         T.StructField("Description", T.StringType()),
         T.StructField("InverseName", T.StringType()),
-        T.StructField("Value", T.StringType()),
+        T.StructField("Value", _VALUE),
         T.StructField("References", T.StructType([T.StructField("Reference", T.ArrayType(_REFERENCE))])),
     ]
 )
@@ -107,35 +139,65 @@ DOCUMENT_SCHEMA = T.StructType(
 
 _LOCAL_NS = r"^ns=([0-9]+);(.*)$"
 _LOCAL_NAME = r"^([0-9]+):(.*)$"
-_VALUE_ELEMENT = r"(?s)^\s*<(?:[A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*)[^>]*>(.*)</(?:[A-Za-z_][\w.-]*:)?[A-Za-z_][\w.-]*>\s*$"
-_LIST_ITEM = r"(?s)<(?:[A-Za-z_][\w.-]*:)?[A-Za-z_][\w.-]*[^>]*>([^<]*)</"
 _JSON_NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
 _INTEGER_NAMES = ("SByte", "Byte", "Int16", "UInt16", "Int32", "UInt32", "Int64", "UInt64")
 _FLOAT_NAMES = ("Float", "Double")
 
 
 def parse_documents(models: DataFrame) -> DataFrame:
-    """`file_name, doc`: each document parsed with the node-set schema."""
-    return models.select("file_name", F.from_xml(F.col("xml"), DOCUMENT_SCHEMA).alias("doc"))
+    """`file_name, uris, aliases, nodes`: the content of each well-formed document.
+
+    `aliases` maps alias to node id text and `nodes` holds all node elements
+    with their class. Every document is parsed once; the result is kept in the
+    shared checkpoint folder for the tables derived from it. Malformed
+    documents are left out; `malformed_documents` names them.
+    """
+    doc = F.from_xml(F.col("xml"), DOCUMENT_SCHEMA, {"ignoreNamespace": "true"})
+    docs = models.where(is_well_formed("xml")).select("file_name", doc.alias("doc"))
+    stated = F.coalesce(F.col("doc.Aliases.Alias"), F.array())
+    names = F.array_distinct(F.filter(F.transform(stated, lambda a: a["_Alias"]), lambda name: name.isNotNull()))
+
+    def meaning(name: Column) -> Column:
+        return F.array_max(F.transform(F.filter(stated, lambda a: a["_Alias"] == name), lambda a: F.trim(a["_VALUE"])))
+
+    def elements(name: str, nodeclass: int) -> Column:
+        with_class = F.transform(F.col(f"doc.{name}"), lambda n: F.struct(F.lit(nodeclass).alias("nodeclass"), n.alias("n")))
+        return F.coalesce(with_class, F.array())
+
+    return cut_lineage(
+        docs.select(
+            "file_name",
+            F.col("doc.NamespaceUris.Uri").alias("uris"),
+            F.map_from_arrays(names, F.transform(names, meaning)).alias("aliases"),
+            F.concat(*[elements(name, nodeclass) for name, nodeclass in NODE_ELEMENTS.items()]).alias("nodes"),
+        )
+    )
 
 
-def namespace_inventory(models: DataFrame) -> DataFrame:
+def malformed_documents(models: DataFrame) -> DataFrame:
+    """`file_name`: documents that are not well-formed XML and give no nodes."""
+    return models.where(~is_well_formed("xml")).select("file_name")
+
+
+def namespace_inventory(models: DataFrame, documents: DataFrame | None = None) -> DataFrame:
     """`file_name, ns_index, uri`: the namespace URIs each document declares,
     numbered from 1 in document order."""
-    docs = parse_documents(models)
-    return docs.select("file_name", F.posexplode("doc.NamespaceUris.Uri").alias("pos", "uri")).select(
+    docs = parse_documents(models) if documents is None else documents
+    return docs.select("file_name", F.posexplode("uris").alias("pos", "uri")).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("ns_index"), F.trim(F.col("uri")).alias("uri")
     )
 
 
-def global_namespaces(models: DataFrame, namespace_uris: Sequence[str] = ()) -> DataFrame:
+def global_namespaces(
+    models: DataFrame, namespace_uris: Sequence[str] = (), documents: DataFrame | None = None
+) -> DataFrame:
     """`uri, global_index`: one index per URI across all documents.
 
     URIs listed in `namespace_uris` take indexes 1, 2, ... in that order; any
     other URI follows, ordered by its first appearance.
     """
     spark = models.sparkSession
-    inventory = namespace_inventory(models)
+    inventory = namespace_inventory(models, documents)
     known = spark.createDataFrame([(u, i + 1) for i, u in enumerate(namespace_uris)], "uri string, fixed int")
     first_seen = inventory.groupBy("uri").agg(F.min(F.struct("file_name", "ns_index")).alias("first"))
     listed = F.col("fixed").isNotNull()
@@ -148,33 +210,14 @@ def global_namespaces(models: DataFrame, namespace_uris: Sequence[str] = ()) ->
     return ranked.select("uri", F.col("global_index").cast("int").alias("global_index"))
 
 
-def _document_maps(models: DataFrame, namespace_uris: Sequence[str]) -> DataFrame:
-    """`file_name, ns_map, alias_map`: per document, local -> global namespace
-    index, and alias -> node id text."""
-    docs = parse_documents(models)
-    ns = namespace_inventory(models).join(global_namespaces(models, namespace_uris), "uri")
-    ns_map = ns.groupBy("file_name").agg(
-        F.map_from_entries(F.collect_list(F.struct("ns_index", "global_index"))).alias("ns_map")
-    )
-    aliases = (
-        docs.select("file_name", F.explode("doc.Aliases.Alias").alias("a"))
-        .select("file_name", F.col("a._Alias").alias("alias"), F.trim(F.col("a._VALUE")).alias("target"))
-        .groupBy("file_name", "alias")
-        .agg(F.max("target").alias("target"))
-        .groupBy("file_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("alias", "target"))).alias("alias_map"))
-    )
-    return docs.select("file_name").join(ns_map, "file_name", "left").join(aliases, "file_name", "left")
-
-
 def _global_id(text: Column) -> Column:
     """Resolve an alias, then rewrite a file-local `ns=<k>;` to the global index.
 
-    Needs `ns_map` and `alias_map` columns in scope. Namespace 0 is omitted
+    Needs `ns_map` and `aliases` columns in scope. Namespace 0 is omitted
     from canonical ids; an index without a URI is kept as written.
     """
     raw = F.trim(text)
-    resolved = F.coalesce(F.element_at(F.col("alias_map"), raw), raw)
+    resolved = F.coalesce(F.element_at(F.col("aliases"), raw), raw)
     local = F.regexp_extract(resolved, _LOCAL_NS, 1)
     rest = F.regexp_extract(resolved, _LOCAL_NS, 2)
     mapped = F.element_at(F.col("ns_map"), local.cast("int"))
@@ -204,67 +247,69 @@ def _json_string(text: Column) -> Column:
     return quoted.substr(F.lit(2), F.length(quoted) - 2)
 
 
-def _scalar_json(type_name: Column, text: Column) -> Column:
+def _scalar_json(type_name: str, text: Column) -> Column:
     trimmed = F.trim(text)
-    return (
-        F.when(type_name == "Boolean", F.when(F.lower(trimmed).isin("true", "1"), F.lit("true")).otherwise(F.lit("false")))
-        .when(type_name.isin(*_INTEGER_NAMES, *_FLOAT_NAMES), F.when(trimmed.rlike(_JSON_NUMBER), trimmed))
-        .otherwise(_json_string(text))
+    if type_name == "Boolean":
+        return F.when(F.lower(trimmed).isin("true", "1"), F.lit("true")).otherwise(F.lit("false"))
+    if type_name in _INTEGER_NAMES + _FLOAT_NAMES:
+        return F.when(trimmed.rlike(_JSON_NUMBER), trimmed)
+    return _json_string(text)
+
+
+def _list_json(type_name: str, items: Column) -> Column:
+    texts = F.transform(
+        F.coalesce(items, F.array()),
+        lambda item: F.coalesce(_scalar_json(type_name, F.coalesce(item, F.lit(""))), F.lit("null")),
     )
+    return F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
 
 
-def value_json(value_xml: Column) -> Column:
-    """JSON text of a `<Value>` element's content, NULL when absent.
+def value_json(value: Column) -> Column:
+    """JSON text of a parsed `<Value>` element, NULL when absent or of no built-in type.
 
     Scalars become JSON numbers, booleans or strings; `ListOf<Type>` becomes a
-    JSON array of its items; anything else is kept as a JSON string of its text.
+    JSON array of its items, in order and with empty texts kept.
     """
-    type_name = F.regexp_extract(value_xml, _VALUE_ELEMENT, 1)
-    body = F.regexp_extract(value_xml, _VALUE_ELEMENT, 2)
-    is_list = type_name.startswith("ListOf")
-    item_type = F.regexp_replace(type_name, "^ListOf", "")
-    items = F.regexp_extract_all(body, F.lit(_LIST_ITEM), 1)
-    as_list = F.concat(
-        F.lit("["),
-        F.array_join(F.transform(items, lambda x: F.coalesce(_scalar_json(item_type, x), F.lit("null"))), ","),
-        F.lit("]"),
-    )
-    return (
-        F.when(value_xml.isNull() | (F.trim(value_xml) == ""), F.lit(None))
-        .when(type_name == "", _json_string(value_xml))
-        .when(is_list, as_list)
-        .otherwise(_scalar_json(type_name, body))
+    forms = []
+    for name in VALUE_TYPES:
+        forms.append(F.when(value[name].isNotNull(), _scalar_json(name, value[name])))
+        forms.append(F.when(value[f"ListOf{name}"].isNotNull(), _list_json(name, value[f"ListOf{name}"][name])))
+    return F.coalesce(*forms)
+
+
+def _node_rows(models: DataFrame, namespace_uris: Sequence[str], documents: DataFrame | None) -> DataFrame:
+    """`file_name, aliases, ns_map, nodeclass, n`: one row per node element, with
+    its document's aliases and local -> global namespace indexes."""
+    docs = parse_documents(models) if documents is None else documents
+    namespaces = global_namespaces(models, namespace_uris, docs)
+    ns_map = (
+        namespace_inventory(models, docs)
+        .join(namespaces, "uri")
+        .groupBy("file_name")
+        .agg(F.map_from_entries(F.collect_list(F.struct("ns_index", "global_index"))).alias("ns_map"))
     )
-
-
-def _node_rows(models: DataFrame, namespace_uris: Sequence[str]) -> DataFrame:
-    docs = parse_documents(models)
-    parts = [
-        docs.select("file_name", F.explode(f"doc.{element}").alias("n"), F.lit(nodeclass).alias("nodeclass"))
-        for element, nodeclass in NODE_ELEMENTS.items()
-    ]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows.join(_document_maps(models, namespace_uris), "file_name", "left")
+    return docs.join(ns_map, "file_name", "left").select("file_name", "aliases", "ns_map", F.inline("nodes"))
 
 
 def _bool(text: Column) -> Column:
     return F.when(F.lower(F.trim(text)) == "true", F.lit(True)).when(F.lower(F.trim(text)) == "false", F.lit(False))
 
 
-def read_nodeset_nodes(models: DataFrame, namespace_uris: Sequence[str] = ()) -> DataFrame:
+def read_nodeset_nodes(
+    models: DataFrame, namespace_uris: Sequence[str] = (), documents: DataFrame | None = None
+) -> DataFrame:
     """Raw node table (`nodeid` plus 18 attributes) of a table of model documents.
 
     A missing attribute is NULL. A node id defined in several documents is
-    taken from the first document by file name.
+    taken from the first document by file name. `documents` may pass in an
+    already computed `parse_documents(models)`.
     """
     n = F.col("n")
     dims = F.when(
         F.trim(n["_ArrayDimensions"]) != "",
         F.transform(F.split(n["_ArrayDimensions"], ","), lambda x: F.trim(x).try_cast("int")),
     )
-    rows = _node_rows(models, namespace_uris).select(
+    rows = _node_rows(models, namespace_uris, documents).select(
         "file_name",
         _global_id(n["_NodeId"]).alias("nodeid"),
         F.col("nodeclass").cast("int").alias("nodeclass"),
@@ -290,11 +335,13 @@ def read_nodeset_nodes(models: DataFrame, namespace_uris: Sequence[str] = ()) ->
     return first.select("nodeid", *[F.col(f"a.{c}").alias(c) for c in RAW_NODE_SCHEMA.fieldNames()[1:]])
 
 
-def read_nodeset_refs(models: DataFrame, namespace_uris: Sequence[str] = ()) -> DataFrame:
+def read_nodeset_refs(
+    models: DataFrame, namespace_uris: Sequence[str] = (), documents: DataFrame | None = None
+) -> DataFrame:
     """Forward references (source, target, reftype, ordinal) of a table of model documents."""
-    rows = _node_rows(models, namespace_uris)
+    rows = _node_rows(models, namespace_uris, documents)
     refs = rows.select(
-        "ns_map", "alias_map", _global_id(F.col("n._NodeId")).alias("node"), F.explode("n.References.Reference").alias("r")
+        "ns_map", "aliases", _global_id(F.col("n._NodeId")).alias("node"), F.explode("n.References.Reference").alias("r")
     )
     forward = F.coalesce(F.lower(F.trim(F.col("r._IsForward"))) != "false", F.lit(True))
     other = _global_id(F.col("r._VALUE"))

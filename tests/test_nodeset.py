@@ -12,7 +12,7 @@ import json
 
 import pytest
 
-from tagspark.sources import nodeset
+from tagspark.sources import model_check, nodeset
 
 HEADER = (
     '<?xml version="1.0" encoding="utf-8"?>\n'
@@ -100,3 +100,55 @@ def test_references_are_forward_resolved_and_once(spark, models):
         ("ns=2;s=A", "ns=2;s=A.X", "i=47", 0),
         ("ns=3;s=B.Y", "ns=1;s=T", "i=40", 0),
     ]
+
+
+# Made up for the test: list items with markup characters, an empty item and
+# spaces, and a document cut off in the middle.
+DOC_LIST = HEADER + """
+  <NamespaceUris><Uri>urn:t</Uri></NamespaceUris>
+  <UAVariable NodeId="ns=1;s=L" BrowseName="1:L">
+    <Value><uax:ListOfString><uax:String>A &lt; B</uax:String><uax:String></uax:String><uax:String>c &amp; d</uax:String></uax:ListOfString></Value>
+  </UAVariable>
+  <UAVariable NodeId="ns=1;s=S" BrowseName="1:S"><Value><uax:String>x &lt;y&gt;</uax:String></Value></UAVariable>
+  <UAVariable NodeId="ns=1;s=E" BrowseName="1:E"><Value><uax:ListOfInt32></uax:ListOfInt32></Value></UAVariable>
+</UANodeSet>
+"""
+DOC_CUT = DOC_A[: DOC_A.index("<UAVariable")]
+
+
+def test_values_keep_markup_characters_and_empty_items(spark):
+    models = spark.createDataFrame([("l.xml", DOC_LIST)], "file_name string, xml string")
+    values = {r["nodeid"]: r["value"] for r in nodeset.read_nodeset_nodes(models).collect()}
+    assert json.loads(values["ns=1;s=L"]) == ["A < B", "", "c & d"]
+    assert json.loads(values["ns=1;s=S"]) == "x <y>"
+    assert json.loads(values["ns=1;s=E"]) == []
+
+
+def test_malformed_documents_are_named_and_give_no_nodes(spark):
+    rows = [("cut.xml", DOC_CUT), ("two.xml", "<a/><b/>"), ("l.xml", DOC_LIST)]
+    models = spark.createDataFrame(rows, "file_name string, xml string")
+    assert sorted(r[0] for r in nodeset.malformed_documents(models).collect()) == ["cut.xml", "two.xml"]
+    assert {r["nodeid"] for r in nodeset.read_nodeset_nodes(models).collect()} == {"ns=1;s=L", "ns=1;s=S", "ns=1;s=E"}
+
+
+def test_problems_of_model_documents(spark):
+    again = HEADER + """
+  <NamespaceUris><Uri>urn:x</Uri><Uri>urn:a</Uri></NamespaceUris>
+  <Aliases><Alias Alias="Gone"> ns=1;s=G </Alias></Aliases>
+  <UAObject NodeId=" ns=2;s=A "><References>
+    <Reference ReferenceType="i=35">Gone</Reference>
+    <Reference ReferenceType="i=35">Gone</Reference>
+    <Reference ReferenceType="i=35" IsForward="false">ns=0;i=85</Reference>
+    <Reference ReferenceType="i=35">ns=2;s=A.X</Reference>
+    <Reference ReferenceType="i=35">ns=7;s=A</Reference>
+  </References></UAObject>
+</UANodeSet>"""
+    rows = [("a.xml", DOC_A), ("again.xml", again), ("cut.xml", DOC_CUT)]
+    models = spark.createDataFrame(rows, "file_name string, xml string")
+    assert sorted(map(tuple, model_check.model_problems(models).collect()), key=repr) == [
+        ("a.xml", "duplicate_node", "ns=2;s=A", None),
+        ("again.xml", "duplicate_node", "ns=2;s=A", None),
+        ("again.xml", "missing_target", "ns=2;s=A", "Gone"),
+        ("again.xml", "missing_target", "ns=2;s=A", "ns=7;s=A"),
+        ("cut.xml", "malformed", None, None),
+    ]
