@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagspark.model import HAS_COMPONENT, HAS_TYPE_DEFINITION, HIERARCHICAL_REFERENCES, NODECLASS_OBJECT, NODECLASS_VARIABLE, REFERENCES
-from tagspark.operators import catalog, graph
+from tagspark.operators import catalog, graph, stored_catalog
 from tagspark.session import cut_lineage
 from tagspark.sinks import store
 from tagspark.sources.tables import Tables, requested_ids
@@ -185,3 +185,32 @@ def crawl_catalog_edges(
 ) -> DataFrame:
     """The finished edge table (direct edges plus closure) of the stored address space, as written."""
     return crawl_to_catalog(spark, tables_dir, skip_types, out_dir).edges
+
+
+def equipment_register(spark: SparkSession, tables_dir: str, catalog_dir: str | None = None) -> DataFrame:
+    """Register of all equipment, answered from the stored catalog at `catalog_dir`.
+
+    Without a stored catalog the address space is crawled and stored first.
+    """
+    if catalog_dir:
+        stored = catalog.read_catalog(spark, catalog_dir)
+    else:
+        stored = crawl_to_catalog(spark, tables_dir)
+    return stored_catalog.equipment_register(stored)
+
+
+def catalog_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Differences between the stored address space and its revision.
+
+    Both are crawled once into catalogs of direct edges, stored in `old/` and
+    `new/` below `out_dir`, and compared from there.
+    """
+    t = Tables(spark, tables_dir)
+    root = store.output_folder(spark, out_dir, "catalog-changes")
+
+    def stored(name: str, nodes: DataFrame, refs: DataFrame) -> catalog.Catalog:
+        catalog.write_catalog(catalog.crawl(nodes, refs, closure=False, with_descendants=False), f"{root}/{name}")
+        return catalog.read_catalog(spark, f"{root}/{name}")
+
+    old = stored("old", t.address_nodes, t.address_refs)
+    return stored_catalog.catalog_changes(old, stored("new", t.revised_address_nodes, t.revised_address_refs))

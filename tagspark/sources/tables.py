@@ -23,6 +23,8 @@ TABLE_NAMES = (
     "tag_requests",
     "address_nodes",
     "address_refs",
+    "revised_address_nodes",
+    "revised_address_refs",
     "model_files",
 )
 

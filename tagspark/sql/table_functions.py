@@ -97,7 +97,11 @@ RETURN
     SELECT node_id, unix_micros(timestamp) AS t, quality, {_NUMERIC.format(p="")} AS value
     FROM (SELECT node_id, timestamp,
                  max_by(struct(quality, value_type, v_bool, v_int, v_double), seq) AS w
-          FROM {samples} WHERE node_id IN (SELECT node_id FROM ids) GROUP BY node_id, timestamp)
+          FROM (SELECT * FROM {samples} WHERE resample > 0 AND timestamp >= start_time AND timestamp < end_time
+                UNION ALL
+                SELECT * FROM {samples} WHERE resample > 0 AND {{HOW}} IN ('interpolative', 'total')
+                  AND (timestamp < start_time OR timestamp >= end_time))
+          WHERE node_id IN (SELECT node_id FROM ids) GROUP BY node_id, timestamp)
     LATERAL VIEW inline(array(w)) x AS quality, value_type, v_bool, v_int, v_double
   ),
   counted AS (

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tagspark.plans import graph_jobs, history_jobs
+from tagspark.plans import graph_jobs, history_jobs, sql_jobs
 
 # A window operator prints its partition keys and its ordering as the last two
 # bracketed lists; a window over the whole input prints only the ordering.
@@ -77,7 +77,9 @@ def test_the_window_check_sees_a_global_window(static_plans):
     assert len(_global_windows(_plan(whole))) == 1
 
 
-@pytest.mark.parametrize("name", ["read_history_raw", "resample_average", "read_history_series"])
+@pytest.mark.parametrize(
+    "name", ["read_history_raw", "resample_average", "read_history_series", "resample_interpolative", "resample_total"]
+)
 def test_time_range_reaches_the_scan(static_plans, small_dir, name):
     plan = _plan(getattr(history_jobs, name)(static_plans, small_dir))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "tag_samples" in line]
@@ -85,6 +87,12 @@ def test_time_range_reaches_the_scan(static_plans, small_dir, name):
     assert all("PushedFilters: [IsNotNull(timestamp)" in line and "GreaterThanOrEqual(timestamp" in line for line in scans)
 
 
+def test_sql_resampling_reads_only_the_range(static_plans, small_dir):
+    plan = _plan(sql_jobs.sql_tag_read_history(static_plans, small_dir))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "tag_samples" in line]
+    assert scans and all("GreaterThanOrEqual(timestamp" in line and "LessThan(timestamp" in line for line in scans)
+
+
 @pytest.mark.parametrize("name", ["resample_average", "resample_total", "tag_daily_profile", "history_coverage"])
 def test_text_values_are_not_read_for_numbers(static_plans, small_dir, name):
     plan = _plan(getattr(history_jobs, name)(static_plans, small_dir))
