@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 from tagspark.session import run_folder
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """`mapInArrow` for rows that hold texts, in batches of a few megabytes.
+    """`mapInArrow` for rows that hold texts, in batches of about two megabytes.
 
     By default a batch holds thousands of rows whatever their length. The
     session's limit in bytes is lowered for that, and stays so, as Spark reads
