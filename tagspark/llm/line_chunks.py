@@ -175,7 +175,8 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 30, copy_share:
 
     found = find_repeated_passages(docs, least_words)
     spans = found.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.max("text_bytes").alias("size"))
-    parts = spans.select("text_key", kept_parts("spans", "size").alias("parts"))
+    # Not deterministic by declaration, so that the filter below doesn't compute the parts a second time.
+    parts = spans.select("text_key", kept_parts.asNondeterministic()("spans", "size").alias("parts"))
     parts = stage(parts.where("parts is not null"), "kept-parts")
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("text_key"))
     marked = join_small(rows, parts, "text_key", "left", limit=100_000)
