@@ -31,6 +31,7 @@ from tagspark.model import (
     OBJECTS_FOLDER,
     TYPES_FOLDER,
 )
+from tagspark.operators.joins import join_small
 from tagspark.session import cut_lineage
 
 CRAWL_ROOTS = (TYPES_FOLDER, OBJECTS_FOLDER)
@@ -103,7 +104,7 @@ def followed_references(refs: DataFrame, type_reftypes: DataFrame | None = None)
     """References a crawl follows: all but HasProperty and type definitions."""
     if type_reftypes is None:
         type_reftypes = type_definition_reftypes(refs)
-    return refs.where(F.col("reftype") != HAS_PROPERTY).join(type_reftypes, "reftype", "left_anti")
+    return join_small(refs.where(F.col("reftype") != HAS_PROPERTY), type_reftypes, "reftype", "left_anti")
 
 
 def browse(refs: DataFrame, starts: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def browse(refs: DataFrame, starts: DataFrame) -> DataFrame:
     with or without a node row."""
     hierarchical = subtype_set(refs, HIERARCHICAL_REFERENCES)
     from_starts = refs.join(starts.select(F.col("node_id").alias("source")).distinct(), "source", "left_semi")
-    return from_starts.join(hierarchical, "reftype", "left_semi").select("source", "ordinal", "reftype", "target")
+    return join_small(from_starts, hierarchical, "reftype", "left_semi").select("source", "ordinal", "reftype", "target")
 
 
 def browse_until(refs: DataFrame, starts: DataFrame, visited: DataFrame) -> DataFrame:
@@ -120,17 +121,18 @@ def browse_until(refs: DataFrame, starts: DataFrame, visited: DataFrame) -> Data
 
     A reference is rejected when its target is in `visited` (`nodeid` column)
     or repeats the target of an earlier reference of the same start. Only the
-    accepted prefix is returned. The ordered walk covers one start's list.
+    accepted prefix is returned. The cut is a minimum per start, so a start
+    with very many references is never sorted in one task.
     """
     rows = refs.join(starts.select(F.col("nodeid").alias("source")).distinct(), "source", "left_semi")
     seen = visited.select(F.col("nodeid").alias("target")).distinct().withColumn("_visited", F.lit(True))
     rows = rows.join(seen, "target", "left")
     by_target = Window.partitionBy("source", "target").orderBy("ordinal")
     rows = rows.withColumn("_repeat", F.row_number().over(by_target) > 1)
-    rejected = F.col("_visited").eqNullSafe(True) | F.col("_repeat")
-    in_order = Window.partitionBy("source").orderBy("ordinal").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_cut", F.max(rejected.cast("int")).over(in_order))
-    return rows.where(F.col("_cut") == 0).select("source", "ordinal", "reftype", "target")
+    rejected = rows.where(F.col("_visited").eqNullSafe(True) | F.col("_repeat"))
+    cuts = rejected.groupBy("source").agg(F.min("ordinal").alias("_cut"))
+    accepted = join_small(rows, cuts, "source", "left").where(F.col("_cut").isNull() | (F.col("ordinal") < F.col("_cut")))
+    return accepted.select("source", "ordinal", "reftype", "target")
 
 
 def node_types(refs: DataFrame) -> DataFrame:
