@@ -1,12 +1,10 @@
-"""Removal of passages that repeat across documents, found by content-defined chunks of lines.
-
-A line ends at a line break or, in running prose, at a punctuation mark, so a
-passage is recognised wherever in a paragraph it was pasted. A rolling hash
-over two lines chooses the chunks: those whose hash is smaller than their
-neighbours'. The choice depends on the lines alone, so shifted copies of a
-passage keep their chunks. Chunks found in several documents point at the
-places to compare; there the texts are compared byte by byte, in both
-directions as far as they agree. The first document (smallest doc_id) keeps
+"""Removal of passages that repeat across documents, found by content-defined chunks of words.
+
+Of all runs of ten words within a passage of the least length, the one with the
+smallest hash is a chunk. The choice depends on these words alone, so every copy
+of a passage holds the same chunk, whatever stands around it. A chunk found in
+several documents is compared with its first place: byte by byte, in both
+directions as far as the texts agree. The first document (smallest doc_id) keeps
 the passage, the others lose it.
 """
 
@@ -20,53 +18,42 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-from tagspark.llm.arrays import NOT_SPACE, mix, owners, runs, span_hashes, text_slices, windows
+from tagspark.llm.arrays import NOT_SPACE, owners, runs, span_hashes, text_slices
 from tagspark.llm.tables import map_batches, stage
 from tagspark.operators.joins import join_small
 
-LINE_ENDS = np.isin(np.arange(256), list(b".,;:!?"))
+CHUNK_WORDS = 10
 WORD = re.compile(rb"\S+")
+SPACES = (b" ", b"\n", b"\t", b"\r", b"\v", b"\f")
 
 
 def chunk_keys(texts: pa.Array, least_words: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Row, byte position and hash of the chunks that each text's lines choose, and short hashes of the words beside them.
+    """Row, byte position and hash of each text's chunks, and short hashes of the words beside them.
 
     A passage of `least_words` that holds a chunk reaches half of the missing
     words beyond it on one side at least; these words are hashed on either
     side (-1 where the text has too few).
     """
+    size = min(CHUNK_WORDS, least_words)
+    reach = (least_words - size + 1) // 2
     for part in text_slices(texts):
         words = runs(part, NOT_SPACE)
-        if not len(words.starts):
-            continue
-        breaks = np.cumsum(part.data == 10)
-        last = LINE_ENDS[part.data[words.ends - 1]]
-        last[:-1] |= breaks[words.starts[1:]] != breaks[words.ends[:-1] - 1]
-        last[words.first[1:][words.first[1:] > 0] - 1] = True
-        ends = np.flatnonzero(last)
-        starts = np.concatenate([[0], ends[:-1] + 1])
-        first = np.searchsorted(starts, words.first)
-        lines = span_hashes(part.data, words.starts[starts], words.ends[ends])
-        keys, at = windows(lines, first, 2)
-        if not len(keys):
+        text = owners(words.first)
+        passages = np.arange(len(text) - least_words + 1)
+        passages = passages[text[passages] == text[passages + least_words - 1]]
+        if not len(passages):
             continue
-        text = owners(first)[at]
-        lower = np.ones(len(keys), bool)
-        beside = text[1:] == text[:-1]
-        lower[1:] &= ~beside | (keys[1:] <= keys[:-1])
-        lower[:-1] &= ~beside | (keys[:-1] <= keys[1:])
-        chosen = np.flatnonzero(lower)
-        text, opens, closes = text[chosen], starts[at[chosen]], ends[at[chosen] + 1] + 1
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(span_hashes(part.data, words.starts, words.ends))])
-        reach = np.maximum(0, least_words - (closes - opens) + 1) // 2
-        left, right = opens - reach, closes + reach
-        before = mix(sums[opens] - sums[np.maximum(left, 0)]) >> np.uint64(49)
-        after = mix(sums[np.minimum(right, len(sums) - 1)] - sums[closes]) >> np.uint64(49)
-        before = np.where(left >= words.first[text], before.astype(np.int16), -1)
-        after = np.where(right <= words.first[text + 1], after.astype(np.int16), -1)
-        yield part.lo + text, words.starts[opens] - part.offsets[text], keys[chosen], before, after
+        keys = span_hashes(part.data, words.starts[: len(text) - size + 1], words.ends[size - 1 :])
+        lowest = np.lib.stride_tricks.sliding_window_view(keys, least_words - size + 1).argmin(axis=1)
+        at = np.unique(passages + lowest[passages])
+        left, right, last = at - reach, at + size - 1 + reach, len(text) - 1
+        before = span_hashes(part.data, words.starts[np.maximum(left, 0)], words.starts[at]) >> np.uint64(49)
+        after = span_hashes(part.data, words.ends[at + size - 1], words.ends[np.minimum(right, last)]) >> np.uint64(49)
+        before = np.where(left >= words.first[text[at]], before.astype(np.int16), -1)
+        after = np.where(right < words.first[text[at] + 1], after.astype(np.int16), -1)
+        yield part.lo + text[at], words.starts[at] - part.offsets[text[at]], keys[at], before, after
 
 
 def agreement(a: np.ndarray, b: np.ndarray) -> int:
@@ -86,19 +73,21 @@ def inside_word(text: bytes, at: int) -> bool:
 
 def shared_spans(text: bytes, other: bytes, places: list[tuple[int, int]], least_words: int) -> list[tuple[int, int]]:
     """Byte spans of `text` that stand in `other` too, around the given places, of whole words and at least `least_words` of them."""
-    a, b, spans, covered = np.frombuffer(text, np.uint8), np.frombuffer(other, np.uint8), [], 0
+    a, b, spans, reached = np.frombuffer(text, np.uint8), np.frombuffer(other, np.uint8), [], {}
     for at, there in sorted(places):
-        if at < covered:
+        if at < reached.get(at - there, 0):
             continue
         end = at + agreement(a[at:], b[there:])
         start = at - agreement(a[:at][::-1], b[:there][::-1])
+        reached[at - there] = end
+        if spans and spans[-1][0] <= start and end <= spans[-1][1]:
+            continue
         if inside_word(text, start) or inside_word(other, there - at + start):
             start = WORD.match(text, start, end).end()
         if inside_word(text, end) or inside_word(other, there - at + end):
-            end = start + max(text[start:end].rfind(b" "), text[start:end].rfind(b"\n"), 0)
+            end = max(start, *(text.rfind(space, start, end) for space in SPACES))
         if sum(1 for _ in WORD.finditer(text, start, end)) >= least_words:
             spans.append((start, end))
-            covered = end
     return spans
 
 
@@ -107,13 +96,15 @@ def find_repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
 
     Returns one row per passage: doc_id, text_key (a hash of id and text),
     first_doc_id (the document that keeps the passage), start and end (bytes
-    of the UTF-8 text) and text_bytes. Null and empty
-    texts have none; of rows equal in doc_id and text, all count as one
-    document; a null doc_id comes before all others. Text that repeats only
-    within its own document is left alone. Other columns of `docs` are ignored.
+    of the UTF-8 text) and text_bytes. Passages shared with different documents
+    may overlap. Null and empty texts have none; of rows equal in doc_id and
+    text, all count as one document; a null doc_id comes before all others.
+    Text that repeats only within its own document is left alone. Other columns
+    of `docs` are ignored.
     """
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), "text")
     id_kind = docs.schema["doc_id"].dataType
+    id_type = id_kind.simpleString()
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,14 +113,25 @@ def find_repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
                 rest = [pa.array(at.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(before.astype(np.int16)), pa.array(after.astype(np.int16))]
                 yield pa.record_batch([*ids, *rest], ["doc_id", "text_key", "at", "chunk", "before", "after"])
 
-    chunks = stage(map_batches(texts, choose, f"doc_id {id_kind.simpleString()}, text_key long, at int, chunk long, before short, after short"), "line-chunks")
-    repeated = chunks.groupBy("chunk").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a <> b").select("chunk")
-    shared = join_small(chunks, stage(repeated, "repeated-chunks"), "chunk")
-    firsts = stage(shared.groupBy("chunk").agg(F.min(F.struct("doc_id", "text_key", "at", "before", "after")).alias("first")), "first-chunks")
+    chunks = stage(map_batches(texts, choose, f"doc_id {id_type}, text_key long, at int, chunk long, before short, after short"), "word-chunks")
+    shared, firsts = _shared_chunks(chunks)
+    places = join_small(shared, firsts, "chunk")
     reaches = "(before >= 0 and before = first.before) or (after >= 0 and after = first.after)"
-    places = join_small(chunks, firsts, "chunk").where("text_key <> first.text_key").where(reaches)
+    return _compare(places.where(reaches), texts, id_kind, least_words)
+
+
+def _shared_chunks(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The chunks that several texts have, and the first place of each."""
+    repeated = chunks.groupBy("chunk").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a <> b").select("chunk")
+    shared = stage(join_small(chunks, stage(repeated, "repeated-chunks"), "chunk"), "shared-chunks")
+    place = F.struct("doc_id", "text_key", "at", *(c for c in chunks.columns if c in ("before", "after")))
+    return shared, stage(shared.groupBy("chunk").agg(F.min(place).alias("first")), "first-chunks")
+
+
+def _compare(places: DataFrame, texts: DataFrame, id_kind: DataType, least_words: int) -> DataFrame:
+    """The passages around places that texts share with the first text there."""
     pairs = stage(
-        places.groupBy("text_key", F.col("first.text_key").alias("first_key")).agg(
+        places.where("text_key <> first.text_key").groupBy("text_key", F.col("first.text_key").alias("first_key")).agg(
             F.first("first.doc_id").alias("first_doc_id"), F.collect_set(F.struct("at", F.col("first.at").alias("there"))).alias("places")
         ),
         "chunk-pairs",

@@ -145,6 +145,30 @@ def test_repeated_passages_go_from_later_documents(spark, odd_docs):
     assert whole.columns == odd_docs.columns and whole.count() == odd_docs.count()
 
 
+def missed_runs(texts: list[str], found: list, size: int = 30) -> list[tuple[int, int]]:
+    """Runs of `size` words that an earlier text has too and no passage found in the text covers."""
+    seen, missed = {}, []
+    for i, text in enumerate(texts):
+        words = [(m.start(), m.end()) for m in re.finditer(r"\S+", text)]
+        spans = [(r.start, r.end) for r in found if r.doc_id == i]
+        for (start, _), (_, end) in zip(words, words[size - 1 :]):
+            first = seen.setdefault(text[start:end], i)
+            if first < i and not any(s <= start and end <= e for s, e in spans):
+                missed.append((i, start))
+    return missed
+
+
+def test_repeated_passages_without_line_ends_are_found(spark):
+    plain = lambda seed, words: prose(seed, words).replace(".", "")
+    texts = []
+    for i in range(40):  # every passage stands in two documents
+        passage = plain(1000 + i // 2, 31 + i // 2)
+        texts.append(f"{plain(i, 50)} {passage} {plain(100 + i, 50)}")
+    found = line_chunks.find_repeated_passages(documents(spark, texts)).collect()
+    assert missed_runs(texts, found) == []
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(i, i - 1) for i in range(1, 40, 2)}
+
+
 def test_benchmark_items_are_found_with_small_edits(spark, odd_docs):
     items = [prose(70 + i, 30) for i in range(5)]
     edited = items[1][:50] + "x" + items[1][51:120] + items[1][121:]
