@@ -3,9 +3,12 @@
 Of all runs of ten words within a passage of the least length, the one with the
 smallest hash is a chunk. The choice depends on these words alone, so every copy
 of a passage holds the same chunk, whatever stands around it. A chunk found in
-several documents is compared with its first place: byte by byte, in both
-directions as far as the texts agree. The first document (smallest doc_id) keeps
-the passage, the others lose it.
+several documents is first compared at its first place: the texts are compared
+byte by byte, in both directions as far as they agree. Later documents can share
+more with each other than with that place. So runs of the least length around
+repeated chunks, as far as they are not explained yet, are looked up as a whole
+and compared too. The first document (smallest doc_id) keeps the passage, the
+others lose it.
 """
 
 from __future__ import annotations
@@ -56,6 +59,24 @@ def chunk_keys(texts: pa.Array, least_words: int) -> Iterator[tuple[np.ndarray,
         yield part.lo + text[at], words.starts[at] - part.offsets[text[at]], keys[at], before, after
 
 
+def open_passages(text: np.ndarray, chunks: np.ndarray, spans: list[tuple[int, int]], least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Byte position and hash of each run of `least_words` words that holds one of the chunks and lies in none of the spans."""
+    (part,) = text_slices(pa.array([text.tobytes()], pa.binary()))
+    words = runs(part, NOT_SPACE)
+    count = len(words.starts) - least_words + 1
+    if count <= 0:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    first = np.searchsorted(words.starts, chunks)
+    edges = np.zeros(len(words.starts) + 1, np.int64)
+    np.add.at(edges, np.maximum(first - least_words + min(CHUNK_WORDS, least_words), 0), 1)
+    np.add.at(edges, first + 1, -1)
+    wanted = np.cumsum(edges)[:count] > 0
+    starts, ends = words.starts[:count], words.ends[least_words - 1 :]
+    for start, end in spans:
+        wanted[np.searchsorted(starts, start) : np.searchsorted(ends, end, "right")] = False
+    return starts[wanted], span_hashes(part.data, starts[wanted], ends[wanted])
+
+
 def agreement(a: np.ndarray, b: np.ndarray) -> int:
     """How many leading bytes of two arrays agree."""
     size, at, step = min(len(a), len(b)), 0, 256
@@ -113,11 +134,28 @@ def find_repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
                 rest = [pa.array(at.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(before.astype(np.int16)), pa.array(after.astype(np.int16))]
                 yield pa.record_batch([*ids, *rest], ["doc_id", "text_key", "at", "chunk", "before", "after"])
 
+    def look_closer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                text, chunks, spans = (batch.column(c)[row].as_py() for c in ("text", "chunks", "spans"))
+                own = [(s["start"], s["end"]) for s in spans or []]
+                at, key = open_passages(np.frombuffer(text, np.uint8), np.array(chunks), own, least_words)
+                ids = [batch.column(c).take(pa.array(np.full(len(at), row))) for c in ("doc_id", "text_key")]
+                yield pa.record_batch([*ids, pa.array(at.astype(np.int32)), pa.array(key.view(np.int64))], ["doc_id", "text_key", "at", "chunk"])
+
     chunks = stage(map_batches(texts, choose, f"doc_id {id_type}, text_key long, at int, chunk long, before short, after short"), "word-chunks")
     shared, firsts = _shared_chunks(chunks)
     places = join_small(shared, firsts, "chunk")
     reaches = "(before >= 0 and before = first.before) or (after >= 0 and after = first.after)"
-    return _compare(places.where(reaches), texts, id_kind, least_words)
+    found = stage(_compare(places.where(reaches), texts, id_kind, least_words), "passages")
+
+    others = places.where("text_key <> first.text_key or at <> first.at").groupBy("text_key").agg(F.collect_set("at").alias("chunks"))
+    spans = found.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    open_texts = stage(others.join(spans, "text_key", "left"), "open-texts")
+    rows = join_small(texts, open_texts, "text_key", limit=100_000).withColumn("text", F.col("text").cast("binary"))
+    runs_left = stage(map_batches(rows, look_closer, f"doc_id {id_type}, text_key long, at int, chunk long"), "open-passages")
+    shared, firsts = _shared_chunks(runs_left)
+    return found.union(_compare(join_small(shared, firsts, "chunk"), texts, id_kind, least_words))
 
 
 def _shared_chunks(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -169,6 +169,17 @@ def test_repeated_passages_without_line_ends_are_found(spark):
     assert {(r.doc_id, r.first_doc_id) for r in found} == {(i, i - 1) for i in range(1, 40, 2)}
 
 
+def test_later_documents_are_compared_around_common_words(spark):
+    common, texts = prose(7, 16), []
+    texts.append(f"{prose(1, 60)} {common} {prose(2, 60)}")  # the first document has the common words alone
+    for i in range(30):
+        group = i % 10
+        texts.append(f"{prose(20 + i, 40)} {prose(200 + group, 3 + group)} {common} {prose(300 + group, 16 - group)} {prose(60 + i, 40)}")
+    found = line_chunks.find_repeated_passages(documents(spark, texts)).collect()
+    assert missed_runs(texts, found) == []
+    assert {r.doc_id for r in found} == set(range(11, 31))
+
+
 def test_benchmark_items_are_found_with_small_edits(spark, odd_docs):
     items = [prose(70 + i, 30) for i in range(5)]
     edited = items[1][:50] + "x" + items[1][51:120] + items[1][121:]
