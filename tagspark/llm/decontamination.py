@@ -106,15 +106,16 @@ def leaks(part: Slice, items: Items) -> Iterator[tuple[int, int, int, int]]:
     item = items.item[entry]
     diagonal = np.repeat(at - part.offsets[text], many) - items.place[entry] + (1 << 24)
     band = diagonal // (items.edits[item] + 1)
-    keys = (np.repeat(text, many) * len(items.texts) + item) << 36
+    pairs, pair = np.unique(np.repeat(text, many) * len(items.texts) + item, return_inverse=True)
+    keys = pair << 32  # above the band, as text and item themselves may not fit there
     keys, counts = np.unique(np.concatenate([keys + band, keys + band - 1]), return_counts=True)
-    number, item = np.divmod(keys >> 36, len(items.texts))
+    number, item = np.divmod(pairs[keys >> 32], len(items.texts))
     enough = np.flatnonzero(counts >= items.least[item])
     best: dict[tuple[int, int], tuple[int, int]] = {}
     for k in enough.tolist():
         one, which = int(number[k]), int(item[k])
         edits = int(items.edits[which])
-        shift = (int(keys[k]) & ((1 << 36) - 1)) * (edits + 1) - (1 << 24)
+        shift = (int(keys[k]) & ((1 << 32) - 1)) * (edits + 1) - (1 << 24)
         if best.get((one, which), (1, 0))[0] == 0:
             continue
         own = data[part.offsets[one] : part.offsets[one + 1]]

@@ -192,6 +192,15 @@ def test_benchmark_items_are_found_with_small_edits(spark, odd_docs):
     assert decontamination.find_benchmark_leaks(odd_docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_in_many_short_texts_with_a_full_block_of_items():
+    rng = random.Random(3)
+    items = [rng.randbytes(25).hex() for _ in range(84_000)]  # made-up items of 50 bytes
+    texts = [f"text {i} {items[i * 40]}" for i in range(2000)]
+    (part,) = text_slices(pa.array(texts))
+    found = {(text, item, edits) for text, item, _, edits in decontamination.leaks(part, decontamination.index_items(items, 0.04))}
+    assert found == {(i, i * 40, 0) for i in range(2000)}
+
+
 def test_license_phrases_and_templates(spark, odd_docs):
     texts = [
         "Code: Licensed under the Apache License, Version 2.0.\nReleased under the MIT\nLicense.",
