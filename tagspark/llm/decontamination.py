@@ -10,6 +10,7 @@ is held against all documents.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,15 +20,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tagspark.llm.arrays import LOWER, NOT_SPACE, STEP, Slice, mix, ragged, text_slices
+from tagspark.llm.arrays import NOT_SPACE, STEP, Slice, mix, ragged, text_slices
 from tagspark.llm.tables import map_batches, stage
 from tagspark.operators.joins import join_small
 
 GRAM = 12
 FILTER_BITS = 22
 BLOCK_BYTES = 4 << 20
-#: Letter case and the kind of white space do not count.
-FOLDED = np.where(NOT_SPACE, LOWER, 32).astype(np.uint8)
+#: The kind of white space does not count.
+SPACED = np.where(NOT_SPACE, np.arange(256), 32).astype(np.uint8)
+
+
+def fold(text: bytes) -> bytes:
+    """The text without letter case, by the rules of Unicode; its length may change."""
+    return text.lower() if text.isascii() else text.decode(errors="surrogateescape").casefold().encode(errors="surrogateescape")
+
+
+def unfolded_end(text: bytes, end: int) -> int:
+    """The position in `text` that `end` in the folded text stands for."""
+    if text.isascii():
+        return end
+    letters = text.decode(errors="surrogateescape")
+    before = lambda count: letters[:count].encode(errors="surrogateescape")
+    return len(before(bisect_left(range(len(letters)), end, key=lambda count: len(fold(before(count))))))
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -56,7 +71,7 @@ class Items(NamedTuple):
 
 
 def index_items(texts: list[str], edit_share: float) -> Items:
-    data = [FOLDED[np.frombuffer(text.encode(), np.uint8)] for text in texts]
+    data = [SPACED[np.frombuffer(fold(text.encode()), np.uint8)] for text in texts]
     sizes = np.array([len(x) for x in data])
     edits = np.minimum((sizes * edit_share).astype(np.int64), (sizes - GRAM) // (2 * GRAM))
     hashes = np.concatenate([mix(gram_hashes(x)[: len(x) - GRAM + 1]) for x in data])
@@ -94,17 +109,20 @@ def banded_edits(item: bytes, text: bytes, shift: int, edits: int) -> tuple[int,
 
 def leaks(part: Slice, items: Items) -> Iterator[tuple[int, int, int, int]]:
     """(text, item, end of the passage, edits) of every benchmark item found in a slice of texts."""
-    data = FOLDED[part.data]
+    originals = [part.data[a:b].tobytes() for a, b in zip(part.offsets[:-1], part.offsets[1:])]
+    folded = [fold(text) for text in originals]
+    data = SPACED[np.frombuffer(b"".join(folded), np.uint8)]
+    offsets = np.cumsum([0, *map(len, folded)])
     hashes = mix(gram_hashes(data))
     at = np.flatnonzero(items.known[hashes >> np.uint64(64 - FILTER_BITS)])
     gram = np.minimum(np.searchsorted(items.grams, hashes[at]), len(items.grams) - 1)
-    text = np.searchsorted(part.offsets, at, "right") - 1
-    true = (items.grams[gram] == hashes[at]) & (at + GRAM <= part.offsets[text + 1])
+    text = np.searchsorted(offsets, at, "right") - 1
+    true = (items.grams[gram] == hashes[at]) & (at + GRAM <= offsets[text + 1])
     at, gram, text = at[true], gram[true], text[true]
     many = items.first[gram + 1] - items.first[gram]
     entry = ragged(items.first[gram], many)
     item = items.item[entry]
-    diagonal = np.repeat(at - part.offsets[text], many) - items.place[entry] + (1 << 24)
+    diagonal = np.repeat(at - offsets[text], many) - items.place[entry] + (1 << 24)
     band = diagonal // (items.edits[item] + 1)
     pairs, pair = np.unique(np.repeat(text, many) * len(items.texts) + item, return_inverse=True)
     keys = pair << 32  # above the band, as text and item themselves may not fit there
@@ -118,14 +136,14 @@ def leaks(part: Slice, items: Items) -> Iterator[tuple[int, int, int, int]]:
         shift = (int(keys[k]) & ((1 << 32) - 1)) * (edits + 1) - (1 << 24)
         if best.get((one, which), (1, 0))[0] == 0:
             continue
-        own = data[part.offsets[one] : part.offsets[one + 1]]
+        own = data[offsets[one] : offsets[one + 1]]
         low = max(0, shift - edits - 1)
         high = max(0, shift) + len(items.texts[which]) + 4 * edits + 8
         cost, end = banded_edits(items.texts[which], own[low:high].tobytes(), shift - low, edits)
         if cost <= edits and cost < best.get((one, which), (edits + 1, 0))[0]:
             best[one, which] = cost, low + end
     for (one, which), (cost, end) in best.items():
-        yield part.lo + one, which, end, cost
+        yield part.lo + one, which, unfolded_end(originals[one], end), cost
 
 
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.04, least_bytes: int = 40) -> DataFrame:
@@ -133,7 +151,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: floa
 
     Returns doc_id, text_key (a hash of id and text), item_id, edits (at most
     `edit_share` of the item's bytes) and passage_end (bytes of the UTF-8
-    text). Letter case (A-Z) and the kind of white space do not count. Items
+    text). Letter case and the kind of white space do not count. Items
     shorter than `least_bytes` and null items are passed over, as they occur by
     chance; repeated items are reported under each of their ids. Documents
     without text or without a leak have no row. Other columns are ignored.

@@ -192,6 +192,15 @@ def test_benchmark_items_are_found_with_small_edits(spark, odd_docs):
     assert decontamination.find_benchmark_leaks(odd_docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_in_capitals(spark):
+    items = ["¿Cuántos años después llegó él a la última estación?", "Où étaient passés les élèves âgés de l'école fermée ?", "Die Größe der Straße überrascht sämtliche Fußgänger."]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    texts = [f"İstanbul É {item.upper()} {prose(i, 20)}" for i, item in enumerate(items)]
+    found = decontamination.find_benchmark_leaks(documents(spark, texts), benchmark).collect()
+    ends = [len(f"İstanbul É {item.upper()}".encode()) for item in items]
+    assert sorted((r.doc_id, r.item_id, r.edits, r.passage_end) for r in found) == [(i, i, 0, ends[i]) for i in range(3)]
+
+
 def test_leaks_in_many_short_texts_with_a_full_block_of_items():
     rng = random.Random(3)
     items = [rng.randbytes(25).hex() for _ in range(84_000)]  # made-up items of 50 bytes
