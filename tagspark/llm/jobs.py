@@ -55,7 +55,7 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of documents that an earlier document has too."""
-    return line_chunks.find_repeated_passages(table(spark, tables_dir, "documents")).drop("text_key")
+    return line_chunks.find_repeated_passages(table(spark, tables_dir, "documents")).drop("text_key", "first_key")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from tagspark.llm.arrays import NOT_SPACE, owners, runs, span_hashes, text_slices
+from tagspark.llm.near_duplicates import verified
 from tagspark.llm.tables import map_batches, stage
 from tagspark.operators.joins import join_small
 
@@ -105,6 +106,7 @@ def shared_spans(text: bytes, other: bytes, places: list[tuple[int, int]], least
             continue
         if inside_word(text, start) or inside_word(other, there - at + start):
             start = WORD.match(text, start, end).end()
+        start = end - len(text[start:end].lstrip())  # the space before the passage keeps its neighbours apart
         if inside_word(text, end) or inside_word(other, there - at + end):
             end = max(start, *(text.rfind(space, start, end) for space in SPACES))
         if sum(1 for _ in WORD.finditer(text, start, end)) >= least_words:
@@ -116,8 +118,8 @@ def find_repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
     """Passages of at least `least_words` words that an earlier document has too.
 
     Returns one row per passage: doc_id, text_key (a hash of id and text),
-    first_doc_id (the document that keeps the passage), start and end (bytes
-    of the UTF-8 text) and text_bytes. Passages shared with different documents
+    first_doc_id and first_key (the document that keeps the passage), start and
+    end (bytes of the UTF-8 text) and text_bytes. Passages shared with different documents
     may overlap. Null and empty texts have none; of rows equal in doc_id and
     text, all count as one document; a null doc_id comes before all others.
     Text that repeats only within its own document is left alone. Other columns
@@ -179,7 +181,7 @@ def _compare(places: DataFrame, texts: DataFrame, id_kind: DataType, least_words
     other = involved.select(F.col("text_key").alias("first_key"), F.col("text").alias("other"))
 
     numbers = [StructField(c, LongType()) for c in ("start", "end", "text_bytes")]
-    schema = StructType([StructField("doc_id", id_kind), StructField("text_key", LongType()), StructField("first_doc_id", id_kind), *numbers])
+    schema = StructType([StructField("doc_id", id_kind), StructField("text_key", LongType()), StructField("first_doc_id", id_kind), StructField("first_key", LongType()), *numbers])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,33 +193,50 @@ def _compare(places: DataFrame, texts: DataFrame, id_kind: DataType, least_words
                     starts.append(start)
                     ends.append(end)
                     sizes.append(len(text))
-            ids = [batch.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "text_key", "first_doc_id")]
+            ids = [batch.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "text_key", "first_doc_id", "first_key")]
             yield pa.record_batch([*ids, *(pa.array(x, pa.int64()) for x in (starts, ends, sizes))], schema.names)
 
     both = pairs.join(involved, "text_key").join(other, "first_key")
-    both = both.select("doc_id", "text_key", "first_doc_id", F.col("text").cast("binary").alias("text"), F.col("other").cast("binary").alias("other"), "places")
+    both = both.select("doc_id", "text_key", "first_doc_id", "first_key", F.col("text").cast("binary").alias("text"), F.col("other").cast("binary").alias("other"), "places")
     return map_batches(both, compare, schema)
 
 
-def remove_repeated_passages(docs: DataFrame, least_words: int = 30, copy_share: float = 0.7) -> DataFrame:
+def near_copies(found: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """The text_key of each document with at least the similarity `least` to one earlier document without repeated passages.
+
+    `found` are the repeated passages of `docs`. An earlier document that loses
+    passages itself doesn't count, as the two may be less similar afterwards.
+    """
+    # Edits that leave less than a quarter in long passages also leave too few word shingles for 0.8.
+    shared = found.groupBy("text_key", "first_key").agg(F.sum(F.col("end") - F.col("start")).alias("shared"), F.max("text_bytes").alias("size"))
+    cut = found.select(F.col("text_key").alias("first_key")).distinct()
+    likely = shared.where("4 * shared > size").join(cut, "first_key", "left_anti")
+    pairs = stage(likely.select(F.col("text_key").alias("a"), F.col("first_key").alias("b")), "likely-copies")
+    keys = pairs.select(F.col("a").alias("words")).union(pairs.select("b")).distinct()
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("words"), "text")
+    texts = stage(join_small(texts, keys, "words").dropDuplicates(["words"]), "likely-copy-texts")
+    return verified(pairs, texts, least).select(F.col("a").alias("text_key")).distinct()
+
+
+def remove_repeated_passages(docs: DataFrame, least_words: int = 30, copy_similarity: float = 0.8) -> DataFrame:
     """The documents, with their columns, without passages that an earlier document has.
 
-    A document of which more than `copy_share` repeats is a copy rather than a
-    document with a repeated passage: it stays whole, for the search for
-    near-duplicates to judge. Documents without such passages stay as they
-    are, and so do null and empty texts. If there is a column n_chars, it
-    follows the text.
+    A document that as a whole is at least `copy_similarity` similar to a single
+    earlier one, which keeps all of its text, stays whole, for the search for
+    near-duplicates to drop. Documents without such passages stay as they
+    are, and so do null and empty texts; a document of nothing but such passages
+    becomes empty. If there is a column n_chars, it follows the text.
     """
 
     @F.pandas_udf("array<struct<start: int, length: int>>")
     def kept_parts(spans: pd.Series, size: pd.Series) -> pd.Series:
-        return pd.Series([parts_outside(own, total, copy_share) for own, total in zip(spans, size)], dtype=object)
+        return pd.Series([parts_outside(own, total) for own, total in zip(spans, size)], dtype=object)
 
-    found = find_repeated_passages(docs, least_words)
+    found = stage(find_repeated_passages(docs, least_words), "repeated-passages")
+    copies = stage(near_copies(found, docs, copy_similarity), "near-copies")
     spans = found.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.max("text_bytes").alias("size"))
-    # Not deterministic by declaration, so that the filter below doesn't compute the parts a second time.
-    parts = spans.select("text_key", kept_parts.asNondeterministic()("spans", "size").alias("parts"))
-    parts = stage(parts.where("parts is not null"), "kept-parts")
+    spans = spans.join(copies, "text_key", "left_anti")
+    parts = stage(spans.select("text_key", kept_parts("spans", "size").alias("parts")), "kept-parts")
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("text_key"))
     marked = join_small(rows, parts, "text_key", "left", limit=100_000)
     data = F.col("doc.text").cast("binary")
@@ -229,14 +248,13 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 30, copy_share:
     return marked.select(*(F.when(whole, F.col("doc")[c]).otherwise(new[c]).alias(c) if c in new else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
-def parts_outside(spans: list, size: int, copy_share: float) -> list | None:
-    """The byte ranges of a text outside the given spans, or None if the spans hold more than `copy_share` of it."""
-    parts, at, cut = [], 0, 0
+def parts_outside(spans: list, size: int) -> list:
+    """The byte ranges of a text outside the given spans."""
+    parts, at = [], 0
     for start, end in sorted((s["start"], s["end"]) for s in spans):
         if start > at:
             parts.append({"start": at, "length": start - at})
-        cut += max(0, end - max(at, start))
         at = max(at, end)
     if size > at:
         parts.append({"start": at, "length": size - at})
-    return None if cut > copy_share * size else parts
+    return parts

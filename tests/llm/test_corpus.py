@@ -158,6 +158,19 @@ def missed_runs(texts: list[str], found: list, size: int = 30) -> list[tuple[int
     return missed
 
 
+def test_only_near_copies_of_one_document_stay_whole(spark):
+    one, two = prose(1, 200), prose(2, 200)
+    copy = one.split()
+    copy[90] = "changed"
+    patched = " ".join(one.split()[20:100] + two.split()[40:120])
+    excerpt = " ".join(["Own", "words", *one.split()[50:120], "around", "it"])
+    texts = [one, two, " ".join(copy), patched, excerpt, one]
+    rows = {r.doc_id: r.text for r in line_chunks.remove_repeated_passages(documents(spark, texts)).collect()}
+    assert [rows[i] for i in (0, 1, 2, 5)] == [texts[i] for i in (0, 1, 2, 5)]
+    assert rows[3].split() == []
+    assert rows[4].split() == ["Own", "words", "around", "it"]
+
+
 def test_repeated_passages_without_line_ends_are_found(spark):
     plain = lambda seed, words: prose(seed, words).replace(".", "")
     texts = []
