@@ -22,7 +22,6 @@ from tagspark.llm.tables import map_batches, stage
 from tagspark.operators.joins import join_small
 
 BUCKETS = 1 << 16
-LANGUAGES = ("de", "en", "es", "fr")
 TEXT_WORDS = 20
 
 
@@ -63,16 +62,19 @@ def sums_of(column: str, size: int) -> Column:
     return F.array(*(F.sum(F.col(column)[k]) for k in range(size)))
 
 
-def identify_languages(pages: DataFrame, docs: DataFrame, languages: tuple[str, ...] = LANGUAGES, weight: float = 5.0) -> DataFrame:
+def identify_languages(pages: DataFrame, docs: DataFrame, languages: tuple[str, ...] | None = None, weight: float = 5.0) -> DataFrame:
     """One row per page with its language.
 
     Returns page_id, host, suffix, declared (the two-letter language that the
     markup names, or null), text_language (by the text alone, null without
     words), language and probability. `docs` (text, lang) teaches the words of
-    the languages. Null addresses share one empty host, a page without text is
+    the languages, by default of all that it names ("und" if it names none). Null addresses share one empty host, a page without text is
     judged by the other evidence, ties go to the first language by name, and
     repeated rows each get their row. Other columns are ignored.
     """
+    if languages is None:
+        named = docs.where("trim(lang) <> '' and trim(text) <> ''").select("lang").distinct()
+        languages = tuple(sorted(row["lang"] for row in named.collect())) or ("und",)  # one row per language
     size = len(languages)
     likelihoods = pages.sparkSession.sparkContext.broadcast(word_likelihoods(docs, languages))
 

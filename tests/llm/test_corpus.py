@@ -286,6 +286,13 @@ def test_page_languages_combine_text_markup_and_host(spark):
 
 
 @needs_vocabulary
+def test_page_languages_are_those_of_the_documents(spark):
+    words = {"it": "il gatto dorme sulla sedia della cucina", "en": "the cat sleeps on the chair in the kitchen"}
+    docs = spark.createDataFrame([(text, lang) for lang, text in words.items()] * 20, "text string, lang string")
+    pages = spark.createDataFrame([(i, f"https://{lang}.example/{i}", f"<p>{text}</p>") for i, (lang, text) in enumerate(words.items())], "page_id long, url string, html string")
+    assert {r.page_id: r.language for r in languages.identify_languages(pages, docs).collect()} == {0: "it", 1: "en"}
+
+
 def test_empty_tables_give_no_rows(spark, odd_docs):
     none = odd_docs.limit(0)
     results = [
