@@ -2,7 +2,7 @@
 
 Each job takes a session and the folder holding documents, labels, benchmark
 and pages, and applies one operator of this package with the parameters used in
-production. Token counts and packing read their vocabulary from the folder that
+production. Jobs that tokenise read their vocabularies from the folder that
 TOKENIZER_DIR names.
 """
 
@@ -13,15 +13,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagspark.llm import decontamination, languages, licenses, line_chunks, near_duplicates, ngram_quality, packing, sharding, tokens, toxicity
+from tagspark.llm import (
+    chat_format,
+    decontamination,
+    languages,
+    licenses,
+    line_chunks,
+    near_duplicates,
+    ngram_quality,
+    packing,
+    sharding,
+    source_divergence,
+    token_alignment,
+    tokens,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def vocabulary_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out() -> F.Column:
@@ -84,3 +98,20 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard, of eight equal ones, and the place in it of every document."""
     return sharding.shard_documents(table(spark, tables_dir, "documents"), [1.0] * 8)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What every conversation says and which of its text is learned, read back from its token ids."""
+    vocabulary = vocabulary_file("byte_bpe_50k.json")
+    return chat_format.conversation_digests(chat_format.format_conversations(turns, vocabulary), vocabulary)
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the ids of two tokenizers fall together in every document."""
+    files = vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model")
+    return token_alignment.link_strengths(token_alignment.align_tokens(table(spark, tables_dir, "documents"), *files), *files)
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language diverge in their words."""
+    return source_divergence.audit_sources(table(spark, tables_dir, "documents"))
