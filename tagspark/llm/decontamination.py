@@ -70,13 +70,15 @@ class Items(NamedTuple):
     place: np.ndarray
 
 
-def index_items(texts: list[str], edit_share: float) -> Items:
+def index_items(texts: list[str], edit_share: float, least_bytes: int = 0) -> Items:
+    """Index items of at least `GRAM` bytes; those shorter than `least_bytes` allow no edits."""
     data = [SPACED[np.frombuffer(fold(text.encode()), np.uint8)] for text in texts]
     sizes = np.array([len(x) for x in data])
-    edits = np.minimum((sizes * edit_share).astype(np.int64), (sizes - GRAM) // (2 * GRAM))
-    hashes = np.concatenate([mix(gram_hashes(x)[: len(x) - GRAM + 1]) for x in data])
-    item = np.repeat(np.arange(len(data)), sizes - GRAM + 1)
-    place = ragged(np.zeros(len(data), np.int64), sizes - GRAM + 1)
+    edits = np.where(sizes < least_bytes, 0, (sizes * edit_share).astype(np.int64))
+    hashes = np.concatenate([mix(gram_hashes(x)[: max(0, len(x) - GRAM + 1)]) for x in data])
+    grams_held = np.maximum(sizes - GRAM + 1, 0)
+    item = np.repeat(np.arange(len(data)), grams_held)
+    place = ragged(np.zeros(len(data), np.int64), grams_held)
     order = np.argsort(hashes, kind="stable")
     grams, first = np.unique(hashes[order], return_index=True)
     known = np.zeros(1 << FILTER_BITS, bool)
@@ -152,43 +154,49 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: floa
     Returns doc_id, text_key (a hash of id and text), item_id, edits (at most
     `edit_share` of the item's bytes) and passage_end (bytes of the UTF-8
     text). Letter case and the kind of white space do not count. Items
-    shorter than `least_bytes` and null items are passed over, as they occur by
-    chance; repeated items are reported under each of their ids. Documents
+    shorter than `least_bytes` count only where they stand without any edit;
+    null items and those under 12 bytes are passed over, as they occur by
+    chance. An `edit_share` of up to 0.05 loses no passage; repeated items are reported under each of their ids. Documents
     without text or without a leak have no row. Other columns are ignored.
     """
-    items = benchmark.where(F.octet_length("text") >= least_bytes).select("item_id", "text")
+    if edit_share > 0.05:
+        raise ValueError("with more edits a passage need not share any 12 bytes with its item")
+    items = benchmark.where(F.octet_length("text") >= GRAM).select("item_id", "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), "text")
     schema = StructType([docs.schema["doc_id"], StructField("text_key", LongType()), benchmark.schema["item_id"], StructField("edits", LongType()), StructField("passage_end", LongType())])
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()  # about BLOCK_BYTES
-        if own:
-            found = found.union(_scan(rows, own, edit_share, schema))
+        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()  # about BLOCK_BYTES
+        if len(own):
+            found = found.union(_scan(rows, own, edit_share, least_bytes, schema))
     return found
 
 
-def _scan(rows: DataFrame, own: list, edit_share: float, schema: StructType) -> DataFrame:
+def _scan(rows: DataFrame, own: pa.Table, edit_share: float, least_bytes: int, schema: StructType) -> DataFrame:
     context = rows.sparkSession.sparkContext
-    ids = context.broadcast([row["item_id"] for row in own])
-    texts = context.broadcast([row["text"] for row in own])
+    ids = context.broadcast(own["item_id"].combine_chunks())
+    texts = context.broadcast(own["text"].to_pylist())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = index_items(texts.value, edit_share)
+        items = index_items(texts.value, edit_share, least_bytes)
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 if len(part.data) < GRAM:
                     continue
                 row, item, end, edits = np.array([*leaks(part, items)], np.int64).reshape(-1, 4).T
                 columns = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "text_key")]
-                names = pa.array([ids.value[i] for i in item])
-                yield pa.record_batch([*columns, names.cast(pa.int64()) if pa.types.is_null(names.type) else names, pa.array(edits), pa.array(end)], schema.names)
+                yield pa.record_batch([*columns, ids.value.take(pa.array(item)), pa.array(edits), pa.array(end)], schema.names)
 
     return map_batches(rows, scan, schema)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with their columns."""
+    """The documents that contain no benchmark item, with all their columns.
+
+    Documents with a null or empty text stay. Of rows that repeat a doc_id only
+    those whose own text has an item go. An empty benchmark drops nothing.
+    """
     found = stage(find_benchmark_leaks(docs, benchmark).select(F.col("text_key").alias("_leak")).distinct(), "benchmark-leaks")
     return join_small(docs, found, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_leak"), "left_anti")

@@ -80,7 +80,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
-    return near_duplicates.find_near_duplicates(table(spark, tables_dir, "documents"))
+    return near_duplicates.find_near_duplicates(table(spark, tables_dir, "documents")).drop("text_key")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -201,7 +201,7 @@ def connect(links: DataFrame) -> DataFrame:
 
 
 def find_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """One row per document with its class of near-duplicates: doc_id and class_id.
+    """One row per document with its class of near-duplicates: doc_id, text_key (a hash of id and text) and class_id.
 
     The class id is the smallest doc_id of the class. Documents are linked if
     their multisets of five-word shingles have a weighted Jaccard similarity of
@@ -242,15 +242,17 @@ def find_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     classes = distinct.join(labels.withColumnRenamed("node", "words"), "words", "left").withColumn("label", F.coalesce("label", "words"))
     firsts = classes.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("copies")).where("copies > 1")
     grouped = stage(classes.select("words", "label").join(firsts, "label").select("words", "class_id"), "classes")
-    result = join_small(signed.select("doc_id", "words"), grouped, "words", "left")
-    return result.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    result = join_small(signed.select("doc_id", "text_key", "words"), grouped, "words", "left")
+    return result.select("doc_id", "text_key", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """The documents with one of each class of near-duplicates: the one with the smallest doc_id.
 
-    Rows that repeat the kept doc_id stay with it.
+    Rows that repeat the kept doc_id stay with it. Of rows that repeat another
+    doc_id only those go whose own text is in the class. Null and empty texts
+    stay.
     """
     classes = find_near_duplicates(docs, least)
-    dropped = stage(classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_dropped")).distinct(), "dropped-copies")
-    return join_small(docs, dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    dropped = stage(classes.where("doc_id <> class_id").select(F.col("text_key").alias("_dropped")).distinct(), "dropped-copies")
+    return join_small(docs, dropped, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_dropped"), "left_anti")

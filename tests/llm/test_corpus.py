@@ -118,7 +118,7 @@ def test_near_duplicate_classes(spark, odd_docs):
     base = prose(1, 200).split()
     copies = [base[:k] + ["edited"] + base[k + 1 :] for k in (20, 90, 150)]
     texts = [" ".join(x) for x in (base, *copies)] + [" ".join(base).upper(), prose(2, 200), prose(3, 3), prose(3, 3), ""]
-    classes = dict(near_duplicates.find_near_duplicates(documents(spark, texts)).collect())
+    classes = dict(near_duplicates.find_near_duplicates(documents(spark, texts)).select("doc_id", "class_id").collect())
     assert classes == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 5, 6: 6, 7: 6, 8: 8}
     kept = near_duplicates.drop_near_duplicates(documents(spark, texts))
     assert {r.doc_id for r in kept.collect()} == {0, 5, 6, 8}
@@ -205,6 +205,35 @@ def test_benchmark_items_are_found_with_small_edits(spark, odd_docs):
     assert decontamination.find_benchmark_leaks(odd_docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [40, 100, 150, 200, 250, 400])
+def test_leaks_with_all_allowed_edits_are_found(size):
+    rng = random.Random(size)
+    items = [prose(rng.randrange(10**6), 80)[:size] for _ in range(60)]
+    texts = []
+    for item in items:
+        letters = list(item)
+        for place in rng.sample(range(size), int(size * 0.04)):
+            letters[place] = "#"
+        texts.append(f"{prose(rng.randrange(10**6), 30)} {''.join(letters)} {prose(rng.randrange(10**6), 30)}")
+    (part,) = text_slices(pa.array(texts))
+    found = {(text, item) for text, item, _, _ in decontamination.leaks(part, decontamination.index_items(items, 0.04))}
+    assert found >= {(i, i) for i in range(60)}
+
+
+def test_short_items_need_an_exact_occurrence(spark):
+    benchmark = spark.createDataFrame([(1, "What is 17 + 25?"), (2, "too short")], "item_id int, text string")
+    texts = [f"{prose(1, 9)} what is 17 + 25? {prose(2, 9)}", "What is 17 + 26?", "too short", ""]
+    found = decontamination.find_benchmark_leaks(documents(spark, texts), benchmark)
+    assert found.schema["item_id"].dataType == benchmark.schema["item_id"].dataType
+    assert [(r.doc_id, r.item_id, r.edits) for r in found.collect()] == [(0, 1, 0)]
+
+
+def test_another_text_under_a_dropped_id_stays(spark):
+    copy, other = prose(5, 80), prose(6, 80)
+    docs = spark.createDataFrame([(1, copy), (2, copy), (2, other)], "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates.drop_near_duplicates(docs).collect())) == [(1, copy), (2, other)]
+
+
 def test_benchmark_items_are_found_in_capitals(spark):
     items = ["¿Cuántos años después llegó él a la última estación?", "Où étaient passés les élèves âgés de l'école fermée ?", "Die Größe der Straße überrascht sämtliche Fußgänger."]
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
@@ -285,7 +314,6 @@ def test_page_languages_combine_text_markup_and_host(spark):
     assert found[40].text_language is None and found[41].host == ""
 
 
-@needs_vocabulary
 def test_page_languages_are_those_of_the_documents(spark):
     words = {"it": "il gatto dorme sulla sedia della cucina", "en": "the cat sleeps on the chair in the kitchen"}
     docs = spark.createDataFrame([(text, lang) for lang, text in words.items()] * 20, "text string, lang string")
@@ -293,6 +321,7 @@ def test_page_languages_are_those_of_the_documents(spark):
     assert {r.page_id: r.language for r in languages.identify_languages(pages, docs).collect()} == {0: "it", 1: "en"}
 
 
+@needs_vocabulary
 def test_empty_tables_give_no_rows(spark, odd_docs):
     none = odd_docs.limit(0)
     results = [
