@@ -1,6 +1,6 @@
 """The node catalog and edge table built from a crawl of the address space.
 
-A crawl numbers the reachable nodes in depth-first order (`graph.spanning_tree`),
+A crawl numbers the reachable nodes in depth-first order (`depth_first.spanning_tree`),
 moves type definitions into `typeid`, folds HasProperty children into a JSON
 `properties` column, turns the other followed references into integer edges,
 and optionally adds descendant lists and the transitive closure.
@@ -28,13 +28,13 @@ from tagspark.model import (
     NODECLASS_VARIABLE,
     RAW_NODE_SCHEMA,
 )
-from tagspark.operators import graph
+from tagspark.operators import depth_first, graph
 from tagspark.operators.joins import join_small
 from tagspark.session import cut_lineage
 
 def crawl_tree(refs: DataFrame, skip_types: Iterable[str] = (), follow: DataFrame | None = None) -> DataFrame:
     """`nodeid, id, parentid`: depth-first numbering from Types, then Objects."""
-    return graph.spanning_tree(refs, graph.CRAWL_ROOTS, skip_types, follow).select("nodeid", "id", "parentid")
+    return depth_first.spanning_tree(refs, graph.CRAWL_ROOTS, skip_types, follow)
 
 
 def resolve_types(tree: DataFrame, refs: DataFrame, type_reftypes: DataFrame | None = None) -> DataFrame:

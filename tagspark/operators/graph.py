@@ -6,14 +6,9 @@ reference types are nodes themselves. Every traversal here is a frontier loop
 held by the Spark driver: each round joins the newly reached nodes with the
 references, removes what is already known with an anti-join, and cuts the
 lineage with a checkpoint in the shared checkpoint folder; rows found in
-earlier rounds are never rewritten. Rounds grow with
-the depth of the graph, never with its size, and no round collects data to
-the driver.
-
-Depth-first order (the crawl tree) is found without a sequential search: the
-path a depth-first search takes to a node is the lexicographically smallest
-sequence of reference ordinals from the roots, so each round extends the
-paths that improved in the previous round and keeps the smallest per node.
+earlier rounds are never rewritten, and no round collects data to the driver.
+Searches jump along chains and closures double their reach, so that a deep
+graph takes few rounds.
 """
 
 from __future__ import annotations
@@ -32,13 +27,16 @@ from tagspark.model import (
     TYPES_FOLDER,
 )
 from tagspark.operators.joins import join_small
-from tagspark.session import cut_lineage
+from tagspark.session import cut_lineage, stored
 
 CRAWL_ROOTS = (TYPES_FOLDER, OBJECTS_FOLDER)
 NUMERIC_STANDARD_ID = r"^i=[0-9]+$"
 # Rounds whose results are kept as separate checkpointed parts before they
 # are compacted into one; bounds the width of the plans a loop builds.
 PARTS_BEFORE_COMPACTION = 32
+# Rounds after which a search begins to build jumps along chains; most
+# address spaces are searched by then.
+SHALLOW_ROUNDS = 6
 
 
 class Accumulated:
@@ -54,7 +52,7 @@ class Accumulated:
     def add(self, part: DataFrame) -> None:
         self.parts.append(part)
         if len(self.parts) >= PARTS_BEFORE_COMPACTION:
-            self.parts = [cut_lineage(self.frame())]
+            self.parts = [stored(self.frame())]
 
     def frame(self) -> DataFrame:
         out = self.parts[0]
@@ -75,14 +73,14 @@ def subtypes(refs: DataFrame, roots: DataFrame | Iterable[str]) -> DataFrame:
     """
     if not isinstance(roots, DataFrame):
         roots = _ids_frame(refs, roots, "root")
-    down = cut_lineage(
+    down = stored(
         refs.where(F.col("reftype") == HAS_SUBTYPE).select(F.col("source").alias("subtype"), F.col("target").alias("child")).distinct()
     )
-    frontier = cut_lineage(roots.select("root", F.col("root").alias("subtype")).distinct())
+    frontier = stored(roots.select("root", F.col("root").alias("subtype")).distinct())
     found = Accumulated(frontier)
     while True:
         step = frontier.join(down, "subtype").select("root", F.col("child").alias("subtype")).distinct()
-        step = cut_lineage(step.join(found.frame(), ["root", "subtype"], "left_anti"))
+        step = stored(step.join(found.frame(), ["root", "subtype"], "left_anti"))
         if step.isEmpty():
             return found.frame()
         found.add(step)
@@ -178,50 +176,40 @@ def reachable(
         skipped = skipped_nodes(refs, skip_types)
         follow = prune_nodes(follow, skipped)
         root_df = root_df.join(skipped, "nodeid", "left_anti")
-    # Materialised once: every round joins the frontier with the same edges.
-    edges = cut_lineage(follow.select(F.col("source").alias("nodeid"), "target").distinct())
-    frontier = cut_lineage(root_df.distinct())
+    edges = stored(follow.select(F.col("source").alias("nodeid"), "target").distinct())
+    # Most nodes lead nowhere; they are attached at the end and take no part in the rounds.
+    onward = stored(edges.join(edges.select(F.col("nodeid").alias("target")).distinct(), "target", "left_semi").select("nodeid", "target"))
+    frontier = stored(root_df.distinct())
     found = Accumulated(frontier)
+    jumps, rounds = [], 0
     while True:
-        step = frontier.join(edges, "nodeid").select(F.col("target").alias("nodeid")).distinct()
-        step = cut_lineage(step.join(found.frame(), "nodeid", "left_anti"))
+        ways = onward
+        for jump in jumps:
+            ways = ways.unionByName(jump)
+        step = frontier.join(ways, "nodeid").select(F.col("target").alias("nodeid")).distinct()
+        step = stored(step.join(found.frame(), "nodeid", "left_anti"))
         if step.isEmpty():
-            return found.frame()
+            last = edges.join(found.frame(), "nodeid", "left_semi").select(F.col("target").alias("nodeid"))
+            return found.frame().unionByName(last).distinct()
         found.add(step)
         frontier = step
+        rounds += 1
+        if rounds >= SHALLOW_ROUNDS and not (jumps and jumps[-1].isEmpty()):
+            jumps.append(longer_jump(onward, jumps))
 
 
-def _paths(refs: DataFrame, roots: list[str], skip_types: list[str], follow: DataFrame | None = None) -> DataFrame:
-    """`nodeid, path, parent`: smallest ordinal path from the roots (root i gets [i])."""
-    if follow is None:
-        follow = followed_references(refs)
-    root_df = refs.sparkSession.createDataFrame(
-        [(r, [i]) for i, r in enumerate(roots)], "nodeid string, path array<int>"
-    ).withColumn("parent", F.lit(None).cast("string"))
-    if skip_types:
-        skipped = skipped_nodes(refs, skip_types)
-        follow = prune_nodes(follow, skipped)
-        root_df = root_df.join(skipped, "nodeid", "left_anti")
-    # Per (source, target) only the smallest ordinal can give the smallest path.
-    # Materialised once: every round joins the changed paths with these edges.
-    edges = cut_lineage(follow.groupBy(F.col("source").alias("parent"), "target").agg(F.min("ordinal").alias("ordinal")))
-    best_root = root_df.groupBy("nodeid").agg(F.min(F.struct("path", "parent")).alias("b"))
-    state = cut_lineage(best_root.select("nodeid", "b.path", "b.parent"))
-    changed = state
-    while True:
-        candidates = changed.select(F.col("nodeid").alias("parent"), "path").join(edges, "parent").select(
-            F.col("target").alias("nodeid"), F.concat("path", F.array("ordinal")).alias("path"), "parent"
-        )
-        best = candidates.groupBy("nodeid").agg(F.min(F.struct("path", "parent")).alias("b")).select(
-            "nodeid", F.col("b.path").alias("path"), F.col("b.parent").alias("parent")
-        )
-        current = state.select("nodeid", F.col("path").alias("_old"))
-        improved = best.join(current, "nodeid", "left").where(F.col("_old").isNull() | (F.col("path") < F.col("_old")))
-        improved = cut_lineage(improved.select("nodeid", "path", "parent"))
-        if improved.isEmpty():
-            return state
-        state = cut_lineage(state.join(improved.select("nodeid"), "nodeid", "left_anti").unionByName(improved))
-        changed = improved
+def longer_jump(onward: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """`nodeid, target`: where each node's chain of single successors leads in 2, 4, 8, ... steps.
+
+    The n-th jump joins the one before with itself. Followed together, the
+    jumps of n rounds reach everything within 2^n steps along a chain.
+    """
+    if jumps:
+        half = jumps[-1]
+    else:
+        half = onward.groupBy("nodeid").agg(F.min("target").alias("target"), F.count("*").alias("n")).where("n = 1").drop("n")
+    then = half.select(F.col("nodeid").alias("target"), F.col("target").alias("_end"))
+    return stored(half.join(then, "target").select("nodeid", F.col("_end").alias("target")))
 
 
 def rank_rows(df: DataFrame, order: str, name: str = "id") -> DataFrame:
@@ -245,36 +233,24 @@ def rank_rows(df: DataFrame, order: str, name: str = "id") -> DataFrame:
     return ordered.withColumn(name, (offset_map[pid] + position + 1).cast("long"))
 
 
-def spanning_tree(
-    refs: DataFrame, roots: Iterable[str] = CRAWL_ROOTS, skip_types: Iterable[str] = (), follow: DataFrame | None = None
-) -> DataFrame:
-    """`nodeid, id, parentid, path`: depth-first pre-order numbering from 1 and the
-    id of the node each one was first entered from (NULL for the roots).
-
-    `follow` may pass in already computed `followed_references(refs)`.
-    """
-    paths = _paths(refs, list(roots), list(skip_types), follow)
-    ranked = rank_rows(paths, "path")
-    parents = ranked.select(F.col("nodeid").alias("parent"), F.col("id").alias("parentid"))
-    return cut_lineage(ranked.join(parents, "parent", "left").select("nodeid", "id", "parentid", "path"))
-
-
 def reachable_pairs(edges: DataFrame) -> DataFrame:
     """`parentid, childid`: every pair joined by one or more edges (types ignored).
 
-    Semi-naive evaluation: each round extends only the pairs found in the
-    previous round by one edge. A node on a cycle pairs with itself.
+    Each round doubles the distance that is covered: pairs exactly 2^n steps
+    apart are joined with all pairs found so far, which gives every pair up to
+    2^(n+1) steps apart, in a tree exactly once. A graph of any depth takes
+    about as many rounds as its depth has binary digits. A node on a cycle
+    pairs with itself.
     """
-    direct = cut_lineage(edges.select("parentid", "childid").distinct())
-    step_edges = direct.select(F.col("parentid").alias("mid"), F.col("childid").alias("next"))
-    found = Accumulated(direct)
-    delta = direct
+    direct = stored(edges.select("parentid", "childid").distinct().withColumn("steps", F.lit(1).cast("long")))
+    found, covered = Accumulated(direct), 1
+    last = direct
     while True:
-        longer = delta.select("parentid", F.col("childid").alias("mid")).join(step_edges, "mid").select(
-            "parentid", F.col("next").alias("childid")
-        )
-        longer = cut_lineage(longer.distinct().join(found.frame(), ["parentid", "childid"], "left_anti"))
+        halves = last.where(F.col("steps") == covered).select("parentid", F.col("childid").alias("mid"))
+        rest = found.frame().select(F.col("parentid").alias("mid"), "childid", "steps")
+        longer = halves.join(rest, "mid").groupBy("parentid", "childid").agg((F.min("steps") + covered).alias("steps"))
+        longer = stored(longer.join(found.frame(), ["parentid", "childid"], "left_anti"))
         if longer.isEmpty():
-            return found.frame()
+            return found.frame().select("parentid", "childid")
         found.add(longer)
-        delta = longer
+        last, covered = longer, 2 * covered

@@ -70,3 +70,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write `df` below the shared checkpoint folder and read it back.
+
+    Loops that join their state with itself use this instead of `cut_lineage`:
+    a checkpoint keeps the estimated size of the plan it came from, which such
+    joins square in every round, while a written table has its true size. The
+    order and the partitions of `df` are not kept.
+    """
+    folder = run_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

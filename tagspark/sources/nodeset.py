@@ -22,11 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagspark.operators.graph import rank_rows
+from tagspark.operators.joins import join_small
 from tagspark.session import cut_lineage
 from tagspark.sources.model_check import is_well_formed
 from tagspark.model import (
@@ -105,16 +106,34 @@ VALUE_TYPES = [
     "ExtensionObject",
     "Variant",
 ]
+# Value types that the format writes as elements of their own, with the parts that are read.
+STRUCTURED_TYPES = {
+    "Guid": ["String"],
+    "NodeId": ["Identifier"],
+    "ExpandedNodeId": ["Identifier"],
+    "StatusCode": ["Code"],
+    "QualifiedName": ["NamespaceIndex", "Name"],
+    "LocalizedText": ["Text"],
+}
+
+
+def _value_type(name: str) -> T.DataType:
+    parts = STRUCTURED_TYPES.get(name)
+    return T.StructType([T.StructField(part, T.StringType()) for part in parts]) if parts else T.StringType()
+
+
 _VALUE = T.StructType(
-    [T.StructField(t, T.StringType()) for t in VALUE_TYPES]
-    + [T.StructField(f"ListOf{t}", T.StructType([T.StructField(t, T.ArrayType(T.StringType()))])) for t in VALUE_TYPES]
+    [T.StructField(t, _value_type(t)) for t in VALUE_TYPES]
+    + [T.StructField(f"ListOf{t}", T.StructType([T.StructField(t, T.ArrayType(_value_type(t)))])) for t in VALUE_TYPES]
 )
+# Names and descriptions may be given in several languages; the first one counts.
+_TEXTS = T.ArrayType(T.StringType())
 _NODE = T.StructType(
     [T.StructField(f"_{a}", T.StringType()) for a in NODE_ATTRIBUTES]
     + [
-        T.StructField("DisplayName", T.StringType()),
-        T.StructField("Description", T.StringType()),
-        T.StructField("InverseName", T.StringType()),
+        T.StructField("DisplayName", _TEXTS),
+        T.StructField("Description", _TEXTS),
+        T.StructField("InverseName", _TEXTS),
         T.StructField("Value", _VALUE),
         T.StructField("References", T.StructType([T.StructField("Reference", T.ArrayType(_REFERENCE))])),
     ]
@@ -247,11 +266,25 @@ def _json_string(text: Column) -> Column:
     return quoted.substr(F.lit(2), F.length(quoted) - 2)
 
 
-def _scalar_json(type_name: str, text: Column) -> Column:
+def _plain_text(type_name: str, value: Column) -> Column:
+    """Text form of a value: that of an id or a name has global namespace indexes, bytes are written in hex digits."""
+    if type_name in ("NodeId", "ExpandedNodeId"):
+        return _global_id(value["Identifier"])
+    if type_name == "QualifiedName":
+        return _global_name(F.concat(F.coalesce(F.trim(value["NamespaceIndex"]), F.lit("0")), F.lit(":"), value["Name"]))
+    if type_name in STRUCTURED_TYPES:
+        return value[STRUCTURED_TYPES[type_name][0]]
+    if type_name == "ByteString":
+        return F.lower(F.hex(F.try_to_binary(F.regexp_replace(value, r"\s", ""), F.lit("base64"))))
+    return value
+
+
+def _scalar_json(type_name: str, value: Column) -> Column:
+    text = F.coalesce(_plain_text(type_name, value), F.lit(""))
     trimmed = F.trim(text)
     if type_name == "Boolean":
         return F.when(F.lower(trimmed).isin("true", "1"), F.lit("true")).otherwise(F.lit("false"))
-    if type_name in _INTEGER_NAMES + _FLOAT_NAMES:
+    if type_name in (*_INTEGER_NAMES, *_FLOAT_NAMES, "StatusCode"):
         return F.when(trimmed.rlike(_JSON_NUMBER), trimmed)
     return _json_string(text)
 
@@ -259,7 +292,7 @@ def _scalar_json(type_name: str, text: Column) -> Column:
 def _list_json(type_name: str, items: Column) -> Column:
     texts = F.transform(
         F.coalesce(items, F.array()),
-        lambda item: F.coalesce(_scalar_json(type_name, F.coalesce(item, F.lit(""))), F.lit("null")),
+        lambda item: F.coalesce(_scalar_json(type_name, item), F.lit("null")),
     )
     return F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
 
@@ -268,7 +301,9 @@ def value_json(value: Column) -> Column:
     """JSON text of a parsed `<Value>` element, NULL when absent or of no built-in type.
 
     Scalars become JSON numbers, booleans or strings; `ListOf<Type>` becomes a
-    JSON array of its items, in order and with empty texts kept.
+    JSON array of its items, in order and with empty texts kept. A localized
+    text gives its text, ids and qualified names their text form. Needs
+    `ns_map` and `aliases` in scope.
     """
     forms = []
     for name in VALUE_TYPES:
@@ -314,12 +349,12 @@ def read_nodeset_nodes(
         _global_id(n["_NodeId"]).alias("nodeid"),
         F.col("nodeclass").cast("int").alias("nodeclass"),
         _global_name(n["_BrowseName"]).alias("browsename"),
-        n["DisplayName"].alias("displayname"),
-        n["Description"].alias("description"),
+        F.get(n["DisplayName"], F.lit(0)).alias("displayname"),
+        F.get(n["Description"], F.lit(0)).alias("description"),
         n["_WriteMask"].try_cast("long").alias("writemask"),
         _bool(n["_IsAbstract"]).alias("isabstract"),
         _bool(n["_Symmetric"]).alias("symmetric"),
-        n["InverseName"].alias("inversename"),
+        F.get(n["InverseName"], F.lit(0)).alias("inversename"),
         _bool(n["_ContainsNoLoops"]).alias("containsnoloops"),
         n["_EventNotifier"].try_cast("int").alias("eventnotifier"),
         value_json(n["Value"]).alias("value"),
@@ -357,17 +392,19 @@ def number_references(refs: DataFrame) -> DataFrame:
     """Give each source's references an `ordinal` from 0.
 
     Rows that already carry an ordinal keep their relative order first; the
-    rest follow, ordered by (target, reftype). The window covers one source's
-    references.
+    rest follow, ordered by (target, reftype). All references are ranked
+    together over range partitions and each source's first rank is taken off,
+    so the references of one large folder spread over many tasks.
     """
     if "ordinal" not in refs.columns:
         refs = refs.withColumn("ordinal", F.lit(None).cast("int"))
-    by_source = Window.partitionBy("source").orderBy(
-        F.col("ordinal").isNull(), F.col("ordinal"), F.col("target"), F.col("reftype")
+    order = F.struct("source", F.col("ordinal").isNull().alias("new"), "ordinal", "target", "reftype")
+    ranked = rank_rows(refs.withColumn("_order", order), "_order", "_rank")
+    firsts = ranked.groupBy("source").agg(F.min("_rank").alias("_first"))
+    numbered = join_small(ranked, firsts, "source")
+    return numbered.select("source", "target", "reftype", (F.col("_rank") - F.col("_first")).cast("int").alias("ordinal")).select(
+        *RAW_REF_SCHEMA.fieldNames()
     )
-    return refs.select(
-        "source", "target", "reftype", (F.row_number().over(by_source) - 1).cast("int").alias("ordinal")
-    ).select(*RAW_REF_SCHEMA.fieldNames())
 
 
 def standard_part(nodes: DataFrame, refs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -25,3 +25,9 @@ def test_both_branches_agree_and_only_the_small_side_is_broadcast(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_few_rows_with_long_texts_do_not_fit(spark):
+    long = spark.createDataFrame([("x" * 5000, [1] * 100), (None, None)], "value string, items array<int>")
+    assert fits(long, 10)
+    assert not fits(long, 10, most_bytes=5000)

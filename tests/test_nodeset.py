@@ -152,3 +152,47 @@ def test_problems_of_model_documents(spark):
         ("again.xml", "missing_target", "ns=2;s=A", "ns=7;s=A"),
         ("cut.xml", "malformed", None, None),
     ]
+
+
+# Made up for the test: every structured value type, alone and in lists, and names in two languages.
+DOC_STRUCTURED = HEADER + """
+  <NamespaceUris><Uri>urn:later</Uri></NamespaceUris>
+  <UAVariable NodeId="ns=1;s=T" BrowseName="1:T">
+    <DisplayName Locale="en">Pump</DisplayName><DisplayName Locale="de">Pumpe</DisplayName>
+    <Description>first</Description><Description>second</Description>
+    <Value><uax:LocalizedText><uax:Locale>en</uax:Locale><uax:Text>hi &lt;there&gt;</uax:Text></uax:LocalizedText></Value>
+  </UAVariable>
+  <UAVariable NodeId="ns=1;s=TL" BrowseName="1:TL"><Value><uax:ListOfLocalizedText>
+    <uax:LocalizedText><uax:Text>b</uax:Text></uax:LocalizedText><uax:LocalizedText><uax:Locale>en</uax:Locale></uax:LocalizedText>
+    <uax:LocalizedText><uax:Locale>en</uax:Locale><uax:Text>a</uax:Text></uax:LocalizedText></uax:ListOfLocalizedText></Value></UAVariable>
+  <UAVariable NodeId="ns=1;s=N" BrowseName="1:N"><Value><uax:NodeId><uax:Identifier>ns=1;s=T</uax:Identifier></uax:NodeId></Value></UAVariable>
+  <UAVariable NodeId="ns=1;s=Q" BrowseName="1:Q"><Value><uax:QualifiedName><uax:NamespaceIndex>1</uax:NamespaceIndex><uax:Name>Speed</uax:Name></uax:QualifiedName></Value></UAVariable>
+  <UAVariable NodeId="ns=1;s=G" BrowseName="1:G"><Value><uax:Guid><uax:String>72962b91-fa75-4ae6-8d28-b404dc7daf63</uax:String></uax:Guid></Value></UAVariable>
+  <UAVariable NodeId="ns=1;s=C" BrowseName="1:C"><Value><uax:StatusCode><uax:Code>2147483648</uax:Code></uax:StatusCode></Value></UAVariable>
+  <UAVariable NodeId="ns=1;s=B" BrowseName="1:B"><Value><uax:ByteString>AP9
+    h</uax:ByteString></Value></UAVariable>
+</UANodeSet>
+"""
+
+
+def test_structured_values_give_plain_text(spark):
+    models = spark.createDataFrame([("a.xml", DOC_A), ("s.xml", DOC_STRUCTURED)], "file_name string, xml string")
+    nodes = {r["nodeid"].removeprefix("ns=3;s="): r for r in nodeset.read_nodeset_nodes(models).collect()}
+    values = {name: json.loads(nodes[name]["value"]) for name in ("T", "TL", "N", "Q", "G", "C", "B")}
+    assert values == {
+        "T": "hi <there>",
+        "TL": ["b", "", "a"],
+        "N": "ns=3;s=T",
+        "Q": "3:Speed",
+        "G": "72962b91-fa75-4ae6-8d28-b404dc7daf63",
+        "C": 2147483648,
+        "B": "00ff61",
+    }
+    assert (nodes["T"]["displayname"], nodes["T"]["description"]) == ("Pump", "first")
+
+
+def test_references_of_a_large_folder_are_numbered_over_many_tasks(spark):
+    rows = [("hub", f"t{i:04}", "i=35", None) for i in range(500)] + [("hub", "z", "i=35", 7), ("hub", "y", "i=35", 9), ("a", "x", "i=47", None)]
+    refs = spark.createDataFrame(rows, "source string, target string, reftype string, ordinal int")
+    found = {(r.source, r.target): r.ordinal for r in nodeset.number_references(refs).collect()}
+    assert found == {("hub", "z"): 0, ("hub", "y"): 1, ("a", "x"): 0} | {("hub", f"t{i:04}"): i + 2 for i in range(500)}
