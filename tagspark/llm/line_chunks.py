@@ -237,7 +237,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 30, copy_simila
     spans = found.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.max("text_bytes").alias("size"))
     spans = spans.join(copies, "text_key", "left_anti")
     parts = stage(spans.select("text_key", kept_parts("spans", "size").alias("parts")), "kept-parts")
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("text_key"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.xxhash64("doc_id", "text").alias("text_key"))
     marked = join_small(rows, parts, "text_key", "left", limit=100_000)
     data = F.col("doc.text").cast("binary")
     joined = F.aggregate("parts", F.lit("").cast("binary"), lambda text, part: F.concat(text, F.substring(data, part["start"] + 1, part["length"])))

@@ -23,7 +23,7 @@ def shard_of(key: str, weights: list[float]) -> Column:
     draws = []
     for shard, weight in enumerate(weights):
         if weight:
-            uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(shard), F.col(key)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+            uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(shard), F.col(key)), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
             draws.append(F.struct((F.lit(-weight) / F.log(uniform)).alias("draw"), F.lit(shard).alias("shard")))
     return F.array_max(F.array(*draws))["shard"]
 
