@@ -18,10 +18,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed_node_id(c) -> Column:
+    """The id as written, without white space around it."""
+    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+
+
 def canonical_node_id(c) -> Column:
     """Trimmed id with a leading `ns=0;` removed (NULL stays NULL)."""
-    trimmed = F.regexp_replace(_col(c), _EDGE_SPACE, "")
-    return F.regexp_replace(trimmed, r"^ns=0;", "")
+    return F.regexp_replace(trimmed_node_id(c), r"^ns=0;", "")
 
 
 def is_well_formed(canonical: Column) -> Column:

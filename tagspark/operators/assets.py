@@ -14,6 +14,9 @@ from tagspark.model import ACCESS_WRITE_BIT, FLOAT_TYPES, HAS_COMPONENT, HAS_PRO
 from tagspark.operators.joins import join_small
 from tagspark.operators.resample import sample_versions
 
+# A limit is written as a JSON number; casts would accept `12d` or `-Infinity` too.
+JSON_NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+
 
 def tag_owners(refs: DataFrame) -> DataFrame:
     """(equipment, node_id) for each HasComponent reference; a tag may have several owners."""
@@ -53,7 +56,7 @@ def high_alarm_limits(refs: DataFrame, nodes: DataFrame) -> DataFrame:
         .distinct()
     )
     limits = alarm_nodes.join(nodes.select(F.col("nodeid").alias("alarm_id"), "value"), "alarm_id", "inner")
-    limit_value = F.col("value").try_cast("double")
+    limit_value = F.when(F.trim("value").rlike(JSON_NUMBER), F.trim("value").try_cast("double"))
     limits = limits.select("equipment", limit_value.alias("limit_value")).where(
         F.col("limit_value").isNotNull() & ~F.isnan("limit_value")
     )

@@ -245,7 +245,8 @@ def build_nodes(tree: DataFrame, nodes: DataFrame, types: DataFrame, properties:
     Attributes come from the node table (left join: a crawled target without a
     row still gets a catalog row); flags become 0/1, the value attribute UTF-8
     JSON bytes, array dimensions text such as `[2, 3]`, and the sampling
-    interval a truncated integer. Unused columns are typed NULLs.
+    interval a truncated integer. Numbers that exceed 32 bits become NULL;
+    unused columns are typed NULLs.
     """
     raw = nodes.select(*RAW_NODE_SCHEMA.fieldNames())
     base = tree.select("nodeid", "id", "parentid").join(raw, "nodeid", "left")
@@ -262,7 +263,7 @@ def build_nodes(tree: DataFrame, nodes: DataFrame, types: DataFrame, properties:
         "browsename": F.col("browsename"),
         "displayname": F.col("displayname"),
         "description": F.col("description"),
-        "writemask": F.col("writemask").cast("int"),
+        "writemask": F.col("writemask").try_cast("int"),
         "isabstract": _flag("isabstract"),
         "symmetric": _flag("symmetric"),
         "inversename": F.col("inversename"),
@@ -273,7 +274,7 @@ def build_nodes(tree: DataFrame, nodes: DataFrame, types: DataFrame, properties:
         "valuerank": F.col("valuerank"),
         "arraydimensions": F.when(F.size(dims) > 0, F.concat(F.lit("["), F.array_join(dims, ", "), F.lit("]"))),
         "accesslevel": F.col("accesslevel"),
-        "minimumsamplinginterval": F.col("minimumsamplinginterval").cast("int"),
+        "minimumsamplinginterval": F.col("minimumsamplinginterval").try_cast("int"),
         "historizing": _flag("historizing"),
         "executable": _flag("executable"),
         "typeid": F.col("typeid"),

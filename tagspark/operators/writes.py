@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagspark.functions.nodeid import trimmed_node_id
 from tagspark.model import (
     ACCESS_WRITE_BIT,
     DATATYPE_VALUE_TYPES,
@@ -49,7 +50,7 @@ def current_write_status(writes: DataFrame, nodes: DataFrame, now: datetime) ->
         F.col("accesslevel").alias("_access"),
         _datatype_value_type(F.col("datatype")).alias("_expected"),
     )
-    keyed = writes.withColumn("key", F.trim(F.col("node_id")))
+    keyed = writes.withColumn("key", trimmed_node_id("node_id"))
     joined = keyed.join(variables, "key", "left")
     writable = F.col("_access").isNotNull() & (F.col("_access").bitwiseAND(ACCESS_WRITE_BIT) != 0)
     type_ok = (F.col("value_type") == NULL_TYPE) | F.col("value_type").eqNullSafe(F.col("_expected"))
