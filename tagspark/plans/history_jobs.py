@@ -10,13 +10,13 @@ the standard settings of each report and can be overridden per call.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagspark.functions.values import utc_day
-from tagspark.operators import assets, equipment_state, history, ingest, quality, resample, writes
+from tagspark.operators import archive, assets, availability, counters, equipment_state, history, ingest, quality, resample, writes
 from tagspark.session import cut_lineage
 from tagspark.sinks import store
 from tagspark.sources.tables import Tables, table_path
@@ -34,6 +34,7 @@ RESAMPLE_SECONDS = 3600
 MONTH_START = datetime(2025, 3, 1, tzinfo=UTC)
 MONTH_END = datetime(2025, 4, 1, tzinfo=UTC)
 DAY_SECONDS = 86400
+FIRST_DAY, LAST_DAY = date(2025, 3, 1), date(2025, 3, 31)
 FIRST_GRID_HOUR = datetime(2025, 3, 1, 1, tzinfo=UTC)
 PUMP_TYPE = "ns=1;s=PumpType"
 STALE_AS_OF = datetime(2025, 4, 1, tzinfo=UTC)
@@ -317,3 +318,21 @@ def pump_hourly_state(
     t = Tables(spark, tables_dir)
     pumps = equipment_state.equipment_of_type(t.address_refs, PUMP_TYPE)
     return equipment_state.pump_hourly_state(t.tag_samples, pumps, first_hour, last_hour)
+
+
+def totalizer_consumption_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every flow totalizer added per day, for material and energy accounts."""
+    return counters.daily_consumption(Tables(spark, tables_dir).tag_samples)
+
+
+def data_availability_daily(spark: SparkSession, tables_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
+    """How many of the tags below each site, area and line recorded, and how many samples were good."""
+    t = Tables(spark, tables_dir)
+    return availability.daily_availability(t.tag_samples, t.address_refs, t.address_nodes, first_day, last_day)
+
+
+def archive_history(spark: SparkSession, tables_dir: str, deadband: float = archive.DEADBAND, out_dir: str | None = None) -> DataFrame:
+    """Write the history thinned by a deadband to `<out_dir>/tag_archive` and return it."""
+    target = f"{store.output_folder(spark, out_dir, 'history-archive')}/tag_archive"
+    thinned = archive.archive_samples(Tables(spark, tables_dir).tag_samples, deadband)
+    return store.write_snapshot(thinned, target, reads=[table_path(tables_dir, "tag_samples")])
