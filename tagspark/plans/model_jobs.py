@@ -25,6 +25,11 @@ def model_namespace_inventory(spark: SparkSession, tables_dir: str) -> DataFrame
     return nodeset.namespace_inventory(Tables(spark, tables_dir).model_files)
 
 
+def model_tag_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plant's tags with data type, write access and initial value, to set up recording before start-up."""
+    return nodeset.tag_list(Tables(spark, tables_dir).model_files)
+
+
 def model_file_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed documents, nodes defined twice and references to undefined nodes."""
     return model_check.model_problems(Tables(spark, tables_dir).model_files)

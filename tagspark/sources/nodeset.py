@@ -31,6 +31,7 @@ from tagspark.operators.joins import join_small
 from tagspark.session import cut_lineage
 from tagspark.sources.model_check import is_well_formed
 from tagspark.model import (
+    ACCESS_WRITE_BIT,
     NODECLASS_DATA_TYPE,
     NODECLASS_METHOD,
     NODECLASS_OBJECT,
@@ -158,20 +159,24 @@ DOCUMENT_SCHEMA = T.StructType(
 
 _LOCAL_NS = r"^ns=([0-9]+);(.*)$"
 _LOCAL_NAME = r"^([0-9]+):(.*)$"
-_JSON_NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+_JSON_NUMBER = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+_XML_INTEGER = r"^[+-]?[0-9]+$"
+_XML_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 _INTEGER_NAMES = ("SByte", "Byte", "Int16", "UInt16", "Int32", "UInt32", "Int64", "UInt64")
 _FLOAT_NAMES = ("Float", "Double")
 
 
-def parse_documents(models: DataFrame) -> DataFrame:
+def parse_documents(models: DataFrame, keep_spaces: bool = False) -> DataFrame:
     """`file_name, uris, aliases, nodes`: the content of each well-formed document.
 
     `aliases` maps alias to node id text and `nodes` holds all node elements
     with their class. Every document is parsed once; the result is kept in the
     shared checkpoint folder for the tables derived from it. Malformed
-    documents are left out; `malformed_documents` names them.
+    documents are left out; `malformed_documents` names them. Spaces around
+    a text are dropped unless `keep_spaces` is set.
     """
-    doc = F.from_xml(F.col("xml"), DOCUMENT_SCHEMA, {"ignoreNamespace": "true"})
+    spaces = "false" if keep_spaces else "true"
+    doc = F.from_xml(F.col("xml"), DOCUMENT_SCHEMA, {"ignoreNamespace": "true", "ignoreSurroundingSpaces": spaces})
     docs = models.where(is_well_formed("xml")).select("file_name", doc.alias("doc"))
     stated = F.coalesce(F.col("doc.Aliases.Alias"), F.array())
     names = F.array_distinct(F.filter(F.transform(stated, lambda a: a["_Alias"]), lambda name: name.isNotNull()))
@@ -266,12 +271,15 @@ def _json_string(text: Column) -> Column:
     return quoted.substr(F.lit(2), F.length(quoted) - 2)
 
 
-def _plain_text(type_name: str, value: Column) -> Column:
-    """Text form of a value: that of an id or a name has global namespace indexes, bytes are written in hex digits."""
+def _plain_text(type_name: str, value: Column, local: bool) -> Column:
+    """Text form of a value; ids and names have global namespace indexes unless `local`, bytes are written in hex digits."""
+    if local and type_name in ("NodeId", "ExpandedNodeId"):
+        return F.trim(value["Identifier"])
     if type_name in ("NodeId", "ExpandedNodeId"):
         return _global_id(value["Identifier"])
     if type_name == "QualifiedName":
-        return _global_name(F.concat(F.coalesce(F.trim(value["NamespaceIndex"]), F.lit("0")), F.lit(":"), value["Name"]))
+        name = F.concat(F.coalesce(F.trim(value["NamespaceIndex"]), F.lit("0")), F.lit(":"), F.coalesce(value["Name"], F.lit("")))
+        return name if local else _global_name(name)
     if type_name in STRUCTURED_TYPES:
         return value[STRUCTURED_TYPES[type_name][0]]
     if type_name == "ByteString":
@@ -279,36 +287,44 @@ def _plain_text(type_name: str, value: Column) -> Column:
     return value
 
 
-def _scalar_json(type_name: str, value: Column) -> Column:
-    text = F.coalesce(_plain_text(type_name, value), F.lit(""))
+def _number_json(text: Column) -> Column:
+    """A number as JSON; forms that only XML allows (`+5`, `.5`, `007`) are rewritten, NaN and infinities have none."""
+    exact = F.when(text.rlike(_XML_INTEGER), text.try_cast("decimal(38,0)").cast("string"))
+    rewritten = F.coalesce(exact, F.when(text.rlike(_XML_NUMBER), text.try_cast("double").cast("string")))
+    return F.when(text.rlike(_JSON_NUMBER), text).when(rewritten.rlike(_JSON_NUMBER), rewritten)
+
+
+def _scalar_json(type_name: str, value: Column, local: bool) -> Column:
+    text = F.coalesce(_plain_text(type_name, value, local), F.lit(""))
     trimmed = F.trim(text)
     if type_name == "Boolean":
         return F.when(F.lower(trimmed).isin("true", "1"), F.lit("true")).otherwise(F.lit("false"))
     if type_name in (*_INTEGER_NAMES, *_FLOAT_NAMES, "StatusCode"):
-        return F.when(trimmed.rlike(_JSON_NUMBER), trimmed)
+        return _number_json(trimmed)
     return _json_string(text)
 
 
-def _list_json(type_name: str, items: Column) -> Column:
+def _list_json(type_name: str, items: Column, local: bool) -> Column:
     texts = F.transform(
         F.coalesce(items, F.array()),
-        lambda item: F.coalesce(_scalar_json(type_name, item), F.lit("null")),
+        lambda item: F.coalesce(_scalar_json(type_name, item, local), F.lit("null")),
     )
     return F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
 
 
-def value_json(value: Column) -> Column:
+def value_json(value: Column, local: bool = False) -> Column:
     """JSON text of a parsed `<Value>` element, NULL when absent or of no built-in type.
 
     Scalars become JSON numbers, booleans or strings; `ListOf<Type>` becomes a
     JSON array of its items, in order and with empty texts kept. A localized
-    text gives its text, ids and qualified names their text form. Needs
-    `ns_map` and `aliases` in scope.
+    text gives its text, ids and qualified names their text form: as written
+    if `local`, else with global namespace indexes, which needs `ns_map` and
+    `aliases` in scope.
     """
     forms = []
     for name in VALUE_TYPES:
-        forms.append(F.when(value[name].isNotNull(), _scalar_json(name, value[name])))
-        forms.append(F.when(value[f"ListOf{name}"].isNotNull(), _list_json(name, value[f"ListOf{name}"][name])))
+        forms.append(F.when(value[name].isNotNull(), _scalar_json(name, value[name], local)))
+        forms.append(F.when(value[f"ListOf{name}"].isNotNull(), _list_json(name, value[f"ListOf{name}"][name], local)))
     return F.coalesce(*forms)
 
 
@@ -370,6 +386,27 @@ def read_nodeset_nodes(
     return first.select("nodeid", *[F.col(f"a.{c}").alias(c) for c in RAW_NODE_SCHEMA.fieldNames()[1:]])
 
 
+def tag_list(models: DataFrame) -> DataFrame:
+    """Every variable that the documents define, with what a recorder needs to know before start-up.
+
+    Returns file_name, nodeid (as written), display_name (the first one),
+    datatype (an alias gives its id), writable (false without an access level)
+    and initial_value as JSON text. A variable without an id is left out, one
+    defined twice gives two rows, and malformed documents give none.
+    """
+    n = F.col("n")
+    variables = parse_documents(models, keep_spaces=True).select("file_name", "aliases", F.inline("nodes"))
+    datatype = F.trim(n["_DataType"])
+    return variables.where((F.col("nodeclass") == NODECLASS_VARIABLE) & n["_NodeId"].isNotNull()).select(
+        "file_name",
+        F.trim(n["_NodeId"]).alias("nodeid"),
+        F.get(n["DisplayName"], F.lit(0)).alias("display_name"),
+        F.coalesce(F.element_at("aliases", datatype), datatype).alias("datatype"),
+        F.coalesce(F.trim(n["_AccessLevel"]).try_cast("long").bitwiseAND(ACCESS_WRITE_BIT) != 0, F.lit(False)).alias("writable"),
+        value_json(n["Value"], local=True).alias("initial_value"),
+    )
+
+
 def read_nodeset_refs(
     models: DataFrame, namespace_uris: Sequence[str] = (), documents: DataFrame | None = None
 ) -> DataFrame:
