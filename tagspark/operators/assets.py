@@ -14,6 +14,8 @@ from tagspark.model import ACCESS_WRITE_BIT, FLOAT_TYPES, HAS_COMPONENT, HAS_PRO
 from tagspark.operators.joins import join_small
 from tagspark.operators.resample import sample_versions
 
+# Data type nodes of Float and Double.
+ANALOG_DATATYPES = ("i=10", "i=11")
 # A limit is written as a JSON number; casts would accept `12d` or `-Infinity` too.
 JSON_NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
 
@@ -63,6 +65,12 @@ def high_alarm_limits(refs: DataFrame, nodes: DataFrame) -> DataFrame:
     return tag_owners(refs).join(limits, "equipment", "inner")
 
 
+def analog_alarm_limits(refs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(equipment, node_id, limit_value) of the tags whose data type is Float or Double."""
+    analog = nodes.where(F.col("datatype").isin(*ANALOG_DATATYPES)).select(F.col("nodeid").alias("node_id"))
+    return high_alarm_limits(refs, nodes).join(analog, "node_id", "left_semi").distinct()
+
+
 def high_alarm_exceedances(samples: DataFrame, refs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Usable Float or Double samples above a high-alarm limit of an owner."""
     limits = high_alarm_limits(refs, nodes)

@@ -5,7 +5,8 @@ written next to the one it was computed from, never over it, because Spark
 may read its input again while the write is running (a retried task, an
 adaptive re-plan). Appends are made idempotent by giving each batch a folder
 of its own (`batch=<id>`) that a rerun of the same batch overwrites, so a
-replayed batch never lands twice.
+replayed batch never lands twice. A table that every batch updates as a whole
+is kept in two slots that take turns.
 """
 
 from __future__ import annotations
@@ -13,9 +14,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tagspark.session import run_folder
 
+# Places of a table's versions; the older one is replaced next.
+SLOTS = ("a", "b")
+
 
 def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     """`out_dir` when given, else a new folder below the shared checkpoint folder."""
@@ -62,3 +68,41 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: str) -> DataFrame:
 def read_batches(spark: SparkSession, table_dir: str, columns: Sequence[str]) -> DataFrame:
     """All batches appended to a table, without the batch column."""
     return spark.read.parquet(table_dir).select(*columns)
+
+
+def _slot_versions(spark: SparkSession, table_dir: str) -> dict[str, int]:
+    """The version that each written slot of a versioned table holds."""
+    held = {}
+    for slot in SLOTS:
+        try:
+            row = spark.read.schema("version long").parquet(f"{table_dir.rstrip('/')}/version-{slot}").first()
+        except AnalysisException:  # not written yet
+            continue
+        if row is not None:
+            held[slot] = row["version"]
+    return held
+
+
+def _latest_slot(spark: SparkSession, table_dir: str, before: int | None) -> str | None:
+    held = {slot: v for slot, v in _slot_versions(spark, table_dir).items() if before is None or v < before}
+    return max(held, key=held.get) if held else None
+
+
+def read_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """The latest finished version of a table written by `write_version` (older than `before`, if given); None without one."""
+    slot = _latest_slot(spark, table_dir, before)
+    return None if slot is None else spark.read.parquet(f"{table_dir.rstrip('/')}/rows-{slot}")
+
+
+def write_version(df: DataFrame, table_dir: str, version: int) -> None:
+    """Write `df` as the given version of a table, which may be computed from the version before.
+
+    Two slots take turns: the version before stays readable until this one is
+    finished, and writing a version again after a failure replaces it. So the
+    table takes the room of two versions, however many are written. A reader
+    that is still at work two versions later has to start again.
+    """
+    base, spark = table_dir.rstrip("/"), df.sparkSession
+    target = SLOTS[1] if _latest_slot(spark, table_dir, version) == SLOTS[0] else SLOTS[0]
+    df.write.mode("overwrite").parquet(f"{base}/rows-{target}")
+    spark.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("overwrite").parquet(f"{base}/version-{target}")

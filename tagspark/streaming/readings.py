@@ -11,14 +11,13 @@ batch are read. No watermark is involved: a reading counts exactly once, however
 long after the others it is delivered.
 
 Sinks are restart-safe without a transactional table format. Every micro-batch
-writes to folders of its own (`batch=<id>`), which a replay after a failure
-writes again, and nothing else is ever overwritten:
+writes to folders of its own, which a replay after a failure writes again, and
+never over anything that it still needs:
 
 * accepted and quarantined readings are appended;
 * hourly and gateway figures are partial sums, added up when read;
-* current values are the newest reading of each tag in the batch; reading the
-  table picks the newest of all. `compact_updates` folds such a log into one
-  snapshot.
+* current values are merged into a snapshot of one row per tag, of which the
+  version before stays until the new one is finished.
 """
 
 from __future__ import annotations
@@ -35,6 +34,7 @@ from tagspark.model import LANDED_SCHEMA, SAMPLE_COLUMNS, SAMPLE_SCHEMA
 from tagspark.operators.history import latest_by
 from tagspark.operators.ingest import accepted_samples, quarantined, type_readings
 from tagspark.session import cut_lineage
+from tagspark.sinks import store
 
 LATE_SECONDS = 3600
 
@@ -102,7 +102,8 @@ def compact_updates(
     return spark.read.parquet(out_dir)
 
 
-def _start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+def start_sink(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+    """Hand every micro-batch to `sink`; by default, process what has landed and stop."""
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -126,7 +127,7 @@ def start_ingest(
         append_updates(accepted_samples(typed), history_dir, batch_id)
         append_updates(quarantined(typed), quarantine_dir, batch_id)
 
-    return _start(stream, sink, checkpoint_dir, trigger)
+    return start_sink(stream, sink, checkpoint_dir, trigger)
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
@@ -137,22 +138,27 @@ def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
 def start_current_values(stream: DataFrame, snapshot_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the current value of every tag (greatest source time, then seq).
 
-    Each micro-batch appends its newest accepted reading per tag; a late one
-    only counts if it is newer than all others. Copies need no check, as they
-    cannot change which reading is newest.
+    Each micro-batch merges its newest accepted reading per tag into the
+    snapshot, which holds one row per tag; a late reading only counts if it is
+    newer than the tag's row. Copies need no check, as they cannot change which
+    reading is newest.
     """
+    spark = stream.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        accepted = accepted_samples(typed_stream(batch))
-        append_updates(latest_by(accepted, ["node_id"], ["timestamp", "seq"]).select(*SAMPLE_COLUMNS), snapshot_dir, batch_id)
+        rows = latest_by(accepted_samples(typed_stream(batch)), ["node_id"], ["timestamp", "seq"])
+        before = store.read_version(spark, snapshot_dir, before=batch_id)
+        if before is not None:
+            rows = latest_by(before.unionByName(rows), ["node_id"], ["timestamp", "seq"])
+        store.write_version(rows.select(*SAMPLE_COLUMNS), snapshot_dir, batch_id)
 
-    return _start(stream, sink, checkpoint_dir, trigger)
+    return start_sink(stream, sink, checkpoint_dir, trigger)
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The current value of every tag seen by `start_current_values`."""
-    latest = latest_updates(spark, snapshot_dir, ["node_id"], ("timestamp", "seq"))
-    return spark.createDataFrame([], SAMPLE_SCHEMA) if latest is None else latest.select(*SAMPLE_COLUMNS)
+    """The current value of every tag as of the latest finished micro-batch of `start_current_values`."""
+    snapshot = store.read_version(spark, snapshot_dir)
+    return spark.createDataFrame([], SAMPLE_SCHEMA) if snapshot is None else snapshot
 
 
 def start_hourly_average(stream: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
@@ -180,7 +186,7 @@ def start_hourly_average(stream: DataFrame, table_dir: str, checkpoint_dir: str,
         )
         append_updates(totals, table_dir, batch_id)
 
-    return _start(stream, sink, checkpoint_dir, trigger)
+    return start_sink(stream, sink, checkpoint_dir, trigger)
 
 
 def read_hourly_average(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -213,7 +219,7 @@ def start_gateway_health(
         rows = batch.groupBy("gateway", hour).agg(F.count(F.lit(1)).alias("rows"))
         append_updates(rows.join(new, ["gateway", "hour_start"], "left"), table_dir, batch_id)
 
-    return _start(stream, sink, checkpoint_dir, trigger)
+    return start_sink(stream, sink, checkpoint_dir, trigger)
 
 
 def read_gateway_health(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from tagspark.functions.values import floor_to, is_usable, numeric_value
 from tagspark.model import LANDED_SCHEMA, SAMPLE_COLUMNS
+from tagspark.operators.assets import analog_alarm_limits
 from tagspark.operators.history import latest_by
 from tagspark.operators.ingest import accepted_samples, distinct_readings, type_readings
-from tagspark.sources.tables import table_path
+from tagspark.sinks import store
+from tagspark.sources.tables import Tables, table_path
+from tagspark.streaming import alarms
 from tagspark.streaming import readings as rs
 
 FILES = 4
@@ -82,10 +85,83 @@ def test_stream_current_values_equal_batch(spark, folder, scratch_dir):
         spark, folder, scratch_dir, lambda s: rs.start_current_values(s, snapshot, os.path.join(scratch_dir, "checkpoint"))
     )
     streamed = rs.read_snapshot(spark, snapshot)
+    stored_rows = store.read_version(spark, snapshot)
+    assert stored_rows.count() == stored_rows.select("node_id").distinct().count()
     expected = latest_by(accepted_samples(_typed_batch(spark, folder)), ["node_id"], ["timestamp", "seq"])
     assert _rows(streamed, SAMPLE_COLUMNS) == _rows(expected, SAMPLE_COLUMNS)
 
 
+def _journal(samples, limits):
+    """(node_id, equipment, raised_at, cleared_at, limit, peak, samples) of each alarm, by a walk through sorted samples."""
+    latest, out = {}, []
+    for row in samples:
+        if (row.node_id, row.timestamp) not in latest or latest[row.node_id, row.timestamp].seq < row.seq:
+            latest[row.node_id, row.timestamp] = row
+    by_tag = {}
+    for key in sorted(latest):
+        row = latest[key]
+        value = row.v_double if row.v_int is None else float(row.v_int)
+        if row.quality >> 30 == 0 and value is not None and not math.isnan(value):
+            by_tag.setdefault(row.node_id, []).append((row.timestamp, value))
+    for node_id, equipment, limit in limits:
+        alarm = None
+        for time, value in by_tag.get(node_id, []):
+            if value > limit:
+                alarm = alarm or [node_id, equipment, time, None, limit, value, 0]
+                alarm[5], alarm[6] = max(alarm[5], value), alarm[6] + 1
+            elif alarm:
+                alarm[3] = time
+                out.append(tuple(alarm))
+                alarm = None
+        out += [tuple(alarm)] if alarm else []
+    return sorted(out, key=repr)
+
+
+def test_stream_alarm_journal_equals_batch(spark, folder, scratch_dir):
+    t = Tables(spark, folder)
+    limits = analog_alarm_limits(t.address_refs, t.address_nodes)
+    # Halved limits, so that the small tables hold many alarms.
+    limits = limits.withColumn("limit_value", F.col("limit_value") / 2)
+    journal = os.path.join(scratch_dir, "journal")
+    _run_two_phases(
+        spark, folder, scratch_dir, lambda s: alarms.start_alarm_journal(s, limits, journal, os.path.join(scratch_dir, "checkpoint"))
+    )
+    got = sorted((tuple(r) for r in alarms.read_alarm_journal(spark, journal).collect()), key=repr)
+    rows = limits.select("node_id", "equipment", "limit_value").distinct().collect()
+    expected = _journal(accepted_samples(_typed_batch(spark, folder)).collect(), [tuple(r) for r in rows])
+    assert expected and got == expected
+
+
+def test_late_readings_join_split_and_move_alarms(spark, scratch_dir):
+    """Made-up readings of one tag with a limit of 10; each arrival restarts the query."""
+    landing, journal = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "journal")
+    limits = spark.createDataFrame([("ns=2;s=A", "E", 10.0)], "node_id string, equipment string, limit_value double")
+    expected = [
+        ([(1, "09:00", "12"), (2, "11:00", "15")], [("09:00", None, 15.0, 2)]),
+        ([(3, "10:00", "3")], [("09:00", "10:00", 12.0, 1), ("11:00", None, 15.0, 1)]),  # splits
+        ([(4, "10:00", "11"), (5, "08:59", "20")], [("08:59", None, 20.0, 4)]),  # corrects, joins and moves
+        ([(6, "12:00", '"off"'), (7, "12:30", "1")], [("08:59", "12:30", 20.0, 4)]),  # a text clears nothing
+        ([(8, "08:59", "1"), (9, "09:00", "1"), (10, "10:00", "1"), (11, "11:00", "1")], []),  # no alarm is left
+    ]
+    for rows, alarm_rows in expected:
+        text = [(i, "2025-03-02T00:00:00Z", "g", "ns=2;s=A", v, None, 0, f"2025-03-01T{t}:00Z") for i, t, v in rows]
+        df = spark.createDataFrame(text, "reading_id long, received_at string, gateway string, node_id string, value string, value_type string, quality long, source_time string")
+        df.select(*(F.col(f.name).cast(f.dataType) for f in LANDED_SCHEMA)).coalesce(1).write.mode("append").parquet(landing)
+        alarms.start_alarm_journal(rs.landed_stream(spark, landing), limits, journal, os.path.join(scratch_dir, "c")).awaitTermination()
+        found = alarms.read_alarm_journal(spark, journal).orderBy("raised_at").collect()
+        clock = lambda t: t and t.strftime("%H:%M")
+        assert [(clock(r.raised_at), clock(r.cleared_at), r.peak, r.samples) for r in found] == alarm_rows
+
+
+def test_a_version_written_again_replaces_itself(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "versions")
+    for version, rows in ((0, 1), (3, 2), (4, 3), (4, 5)):
+        before = store.read_version(spark, table, before=version)
+        assert (before.count() if before is not None else 0) == {0: 0, 3: 1, 4: 2}[version]
+        store.write_version(spark.range(rows), table, version)
+        assert store.read_version(spark, table).count() == rows
+
+
 def test_stream_hourly_average_equals_batch(spark, folder, scratch_dir):
     table = os.path.join(scratch_dir, "hourly")
     _run_two_phases(
