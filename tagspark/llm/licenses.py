@@ -37,6 +37,46 @@ TEMPLATES = [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
         " <<beginOptional>>(the <<var;words=1-2>>)<<endOptional>>, to deal in the Software without restriction",
     ),
+    ("apache", "licenses this file to you under the Apache License, Version <<var;words=1-2>>"),
+    *(
+        (
+            label,
+            "free software <<beginOptional>>and<<endOptional>> you can redistribute it and/or modify it under the terms of"
+            f" <<beginOptional>>version <<var;match=[0-9]+;words=1-2>> of<<endOptional>> the GNU {kind} Public License"
+            " <<beginOptional>>version <<var;match=[0-9]+;words=1-2>><<endOptional>> as published by the Free Software Foundation",
+        )
+        for label, kind in (("gpl", "General"), ("lgpl", "Lesser General"), ("lgpl", "Library General"), ("agpl", "Affero General"))
+    ),
+    *(
+        (label, f"licensed under <<var;match=a|the;words=0-1>> Creative Commons {kind} <<var;match=[0-9]+;words=1-2>>")
+        for label, kind in (("cc-by", "Attribution"), ("cc-by-nc", "Attribution-NonCommercial"), ("cc-by-sa", "Attribution-ShareAlike"))
+    ),
+    ("cc0", "has waived all copyright and related or neighboring rights to"),
+    (
+        "isc",
+        "Permission to use, copy, modify, <<var;match=and|or;words=1-2>> distribute this software for any purpose with or without fee is hereby granted,"
+        " provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    (
+        "0bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."
+        " The software is provided as is",
+    ),
+    ("mpl", "subject to <<beginOptional>>the terms of<<endOptional>> the Mozilla Public License"),
+    (
+        "epl",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+    ),
+    ("boost", "Distributed under the Boost Software License, Version <<var;words=1-2>>"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    (
+        "zlib",
+        "This software is provided as-is, without any express or implied warranty. In no event will the <<var;words=1-2>> be held liable"
+        " for any damages arising from the use of this software",
+    ),
+    ("cddl", "subject to the terms of the Common Development and Distribution License"),
+    ("eupl", "Licensed under the EUPL, Version <<var;words=1-2>>"),
+    ("artistic", "under the terms of the <<beginOptional>>Perl<<endOptional>> Artistic License"),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted"
