@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagspark.functions.values import numeric_value, rfc3339
+from tagspark.functions.values import numeric_value, rfc3339, utc_day
 from tagspark.model import BAD_NODE_ID_UNKNOWN, NULL_TYPE, SAMPLE_COLUMNS, SLOT_COLUMNS, VALUE_COLUMNS
 from tagspark.operators.joins import join_small
 from tagspark.sources.tables import requested_ids, resolve_requests
@@ -84,8 +84,13 @@ def _check_range(start: datetime, end: datetime) -> None:
 
 
 def in_range(samples: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Samples with start <= timestamp < end; the bounds reach the Parquet scan."""
+    """Samples with start <= timestamp < end; the bounds reach the Parquet scan.
+
+    Of a history stored by day, only the folders of these days are opened.
+    """
     _check_range(start, end)
+    if "day" in samples.columns:
+        samples = samples.where(F.col("day").between(utc_day(F.lit(start)), utc_day(F.lit(end))))
     return samples.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
 
 

@@ -152,10 +152,10 @@ def refresh_current_from_history(
 
 
 def compact_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the compacted history to `<out_dir>/tag_samples` and return it."""
+    """Write the compacted history by day and tag to `<out_dir>/tag_samples` and return it."""
     target = f"{store.output_folder(spark, out_dir, 'history-compact')}/tag_samples"
     compacted = history.compact_history(Tables(spark, tables_dir).tag_samples)
-    return store.write_snapshot(compacted, target, reads=[table_path(tables_dir, "tag_samples")])
+    return store.write_history(compacted, target, reads=[table_path(tables_dir, "tag_samples")])
 
 
 def read_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,4 +335,4 @@ def archive_history(spark: SparkSession, tables_dir: str, deadband: float = arch
     """Write the history thinned by a deadband to `<out_dir>/tag_archive` and return it."""
     target = f"{store.output_folder(spark, out_dir, 'history-archive')}/tag_archive"
     thinned = archive.archive_samples(Tables(spark, tables_dir).tag_samples, deadband)
-    return store.write_snapshot(thinned, target, reads=[table_path(tables_dir, "tag_samples")])
+    return store.write_history(thinned, target, reads=[table_path(tables_dir, "tag_samples")])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tagspark.functions.values import utc_day
 from tagspark.session import run_folder
 
 # Places of a table's versions; the older one is replaced next.
@@ -34,15 +35,20 @@ def _overlaps(a: str, b: str) -> bool:
     return a.startswith(b) or b.startswith(a)
 
 
+def refuse_overwrite(path: str, reads: Sequence[str]) -> None:
+    """Raise an error if `path` is, holds or lies inside one of the folders that are read."""
+    for source in reads:
+        if _overlaps(source, path):
+            raise ValueError(f"refusing to overwrite {path}, which this result is computed from")
+
+
 def write_snapshot(df: DataFrame, path: str, reads: Sequence[str] = (), partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `df` as the table at `path` (replacing an older copy) and return it read back.
 
     `reads` names the folders the result was computed from; writing over one
     of them is refused.
     """
-    for source in reads:
-        if _overlaps(source, path):
-            raise ValueError(f"refusing to overwrite {path}, which this result is computed from")
+    refuse_overwrite(path, reads)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -50,6 +56,22 @@ def write_snapshot(df: DataFrame, path: str, reads: Sequence[str] = (), partitio
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def write_history(samples: DataFrame, path: str, reads: Sequence[str] = ()) -> DataFrame:
+    """Write a history table for requests of single tags, and return it read back.
+
+    Rows lie in one `day=` folder per UTC day, in order of tag and time, with
+    Bloom filters on the tag: a request opens the days of its range and skips
+    the parts of a day that lack the tag. A tag with very many samples is spread
+    over several files.
+    """
+    refuse_overwrite(path, reads)
+    order = ["day", "node_id", "timestamp"]
+    ordered = samples.withColumn("day", utc_day("timestamp")).repartitionByRange(*order).sortWithinPartitions(*order)
+    writer = ordered.write.mode("overwrite").option("parquet.bloom.filter.enabled#node_id", "true")
+    writer.partitionBy("day").parquet(path)
+    return samples.sparkSession.read.parquet(path).select(*samples.columns)
+
+
 def batch_folder(table_dir: str, batch_id: str) -> str:
     return f"{table_dir.rstrip('/')}/batch={batch_id}"
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import os
+from datetime import datetime, time, timedelta, timezone
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tagspark.model import SAMPLE_COLUMNS
+from tagspark.operators.history import in_range
 from tagspark.plans import graph_jobs, history_jobs
 from tagspark.sinks import store
 from tagspark.sources.tables import table_path
@@ -83,3 +88,28 @@ def test_catalog_is_written_and_read_back(spark, small_dir, scratch_dir):
     assert sorted(os.listdir(scratch_dir)) == ["edges", "nodes"]
     assert built.nodes.count() == built.nodes.select("id").distinct().count()
     assert built.edges.count() >= 1
+
+
+def test_compacted_history_lets_a_request_skip_most_rows(spark, odd_dir, scratch_dir):
+    """A reader that uses folder names and Parquet statistics alone opens few of the rows for one tag and day."""
+    compacted = history_jobs.compact_history(spark, odd_dir, out_dir=scratch_dir)
+    path = os.path.join(scratch_dir, "tag_samples")
+    first = compacted.orderBy("node_id").first()
+    start = datetime.combine(first.timestamp.date(), time(), timezone.utc)
+    opened = total = 0
+    for file in glob.glob(f"{path}/day=*/*.parquet"):
+        metadata = pq.ParquetFile(file).metadata
+        column = metadata.schema.names.index("node_id")
+        for group in (metadata.row_group(i) for i in range(metadata.num_row_groups)):
+            stats = group.column(column).statistics
+            total += group.num_rows
+            if f"day={start.date()}" in file and stats.min <= first.node_id <= stats.max:
+                opened += group.num_rows
+    assert total == compacted.count()
+    assert 0 < opened < total / 15
+
+    day = in_range(spark.read.parquet(path), start, start + timedelta(days=1)).where(F.col("node_id") == first.node_id)
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    plain = in_range(compacted, start, start + timedelta(days=1)).where(F.col("node_id") == first.node_id)
+    assert _rows(day.select(*SAMPLE_COLUMNS)) == _rows(plain) != []
