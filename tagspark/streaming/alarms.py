@@ -21,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tagspark.functions.values import floor_to, is_usable, utc_day
 from tagspark.operators.history import latest_by
 from tagspark.operators.ingest import accepted_samples
-from tagspark.operators.joins import join_small
 from tagspark.session import cut_lineage, stored
 from tagspark.sinks import store
 from tagspark.streaming.readings import append_updates, read_table, start_sink, typed_stream
@@ -39,7 +38,7 @@ def hourly_runs(samples: DataFrame, limits: DataFrame) -> DataFrame:
     the greatest seq counts. An hour without a usable sample has no runs.
     """
     counted = latest_by(samples.select("node_id", "timestamp", "seq", "quality", "value"), ["node_id", "timestamp"], ["seq"])
-    rows = join_small(counted, limits, "node_id").select(
+    rows = counted.join(limits, "node_id").select(
         *_TAG, floor_to("timestamp", 3600).alias("hour"), "timestamp", "value", "limit_value", is_usable(F.col("value")).alias("usable")
     )
     above = F.when(F.col("usable"), F.col("value") > F.col("limit_value"))
@@ -94,7 +93,7 @@ def start_alarm_journal(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         number = F.coalesce(F.col("v_int").cast("double"), F.col("v_double"))
-        rows = join_small(accepted_samples(typed_stream(batch)), limited_tags, "node_id", "left_semi")
+        rows = accepted_samples(typed_stream(batch)).join(limited_tags, "node_id", "left_semi")
         new = cut_lineage(rows.select("node_id", "timestamp", "quality", number.alias("value"), "seq", utc_day("timestamp").alias("day")))
         if new.isEmpty():
             return
@@ -103,14 +102,14 @@ def start_alarm_journal(
         hours = new.select("node_id", floor_to("timestamp", 3600).alias("hour")).distinct()
         days = [row.day for row in new.select("day").distinct().collect()]  # one row per day
         logged = read_table(spark, samples_dir).where(F.col("day").isin(days)).withColumn("hour", floor_to("timestamp", 3600))
-        append_updates(hourly_runs(join_small(logged, hours, ["node_id", "hour"], "left_semi"), limits), runs_dir, batch_id)
+        append_updates(hourly_runs(logged.join(hours, ["node_id", "hour"], "left_semi"), limits), runs_dir, batch_id)
 
         tags = cut_lineage(new.select("node_id").distinct())
-        runs = latest_by(join_small(read_table(spark, runs_dir), tags, "node_id", "left_semi"), [*_TAG, "hour"], ["batch"])
+        runs = latest_by(read_table(spark, runs_dir).join(tags, "node_id", "left_semi"), [*_TAG, "hour"], ["batch"])
         journal = alarms(runs, limits)
         before = store.read_version(spark, journal_dir, before=batch_id)
         if before is not None:
-            journal = join_small(before, tags, "node_id", "left_anti").unionByName(journal)
+            journal = before.join(tags, "node_id", "left_anti").unionByName(journal)
         store.write_version(journal, journal_dir, batch_id)
 
     return start_sink(stream, sink, checkpoint_dir, trigger)
