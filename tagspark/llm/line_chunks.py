@@ -1,8 +1,12 @@
-"""Removal of passages that repeat across documents, found by content-defined chunks of words.
-
-Of all runs of ten words within a passage of the least length, the one with the
-smallest hash is a chunk. The choice depends on these words alone, so every copy
-of a passage holds the same chunk, whatever stands around it. A chunk found in
+"""Removal of passages that repeat across documents, found by content-defined chunks of lines.
+
+Texts are cut into lines at their line ends and, as a line can be longer than a
+passage, at every word whose hash says so, on average every other one. A hash
+rolls over the hashes of the lines, taking in as many as hold ten words. Of all
+such chunks within a passage of the least length, the one with the smallest
+rolling hash is taken.
+The choice depends on the passage alone, so every copy of it holds the same
+chunk, whatever stands around it or was inserted before. A chunk found in
 several documents is first compared at its first place: the texts are compared
 byte by byte, in both directions as far as they agree. Later documents can share
 more with each other than with that place. So runs of the least length around
@@ -15,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,16 +28,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-from tagspark.llm.arrays import NOT_SPACE, owners, runs, span_hashes, text_slices
+from tagspark.llm.arrays import NOT_SPACE, Slice, Spans, mix, owners, runs, span_hashes, text_slices
 from tagspark.llm.near_duplicates import verified
 from tagspark.llm.tables import map_batches, stage
 from tagspark.operators.joins import join_small
 
+#: The fewest words in a chunk, and one in how many words breaks a line.
 CHUNK_WORDS = 10
+BREAK_WORDS = 2
+#: Documents that one task compares with the same first document, about.
+PARTNERS = 200
 WORD = re.compile(rb"\S+")
 SPACES = (b" ", b"\n", b"\t", b"\r", b"\v", b"\f")
 
 
+class Chunks(NamedTuple):
+    """Chunks in text order: rolling hash, first word, and the word after the last."""
+
+    keys: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def line_starts(part: Slice, words: Spans, hashes: np.ndarray) -> np.ndarray:
+    """The words that begin a line: those after a line end, a text's first, and those whose hash breaks a line."""
+    begins = hashes % np.uint64(BREAK_WORDS) == 0
+    line = np.searchsorted(np.flatnonzero(part.data == ord("\n")), words.starts)
+    begins[1:] |= line[1:] != line[:-1]
+    begins[words.first[words.first < len(begins)]] = True
+    return np.flatnonzero(begins)
+
+
+def roll(sums: np.ndarray, lines: np.ndarray, least_words: int) -> Chunks:
+    """From each line on, the fewest whole lines with at least `least_words` words.
+
+    `sums` adds up the words' hashes. The hash of a line mixes the sum of its
+    words' hashes, that of a chunk the sum of its lines' hashes, so both roll
+    on at the cost of one subtraction.
+    """
+    edges = np.append(lines, len(sums) - 1)
+    line_sums = np.append(np.uint64(0), np.cumsum(mix(np.diff(sums[edges]))))
+    last = np.minimum(np.searchsorted(edges, lines + least_words), len(lines))
+    keys, ends = mix(line_sums[last] - line_sums[:-1]), edges[last]
+    enough = ends - lines >= least_words
+    return Chunks(keys[enough], lines[enough], ends[enough])
+
+
+def least_in(keys: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """The place of the smallest key (the first of equal ones) in each range from `lo` to before `hi`; no range is empty."""
+    out, best, width = np.empty(len(lo), np.int64), np.arange(len(keys)), 1
+    while True:
+        now = (hi - lo >= width) & (hi - lo < 2 * width)
+        left, right = best[lo[now]], best[hi[now] - width]
+        out[now] = np.where(keys[left] <= keys[right], left, right)
+        if not (hi - lo >= 2 * width).any():
+            return out
+        left, right = best[:-width], best[width:]
+        best, width = np.where(keys[left] <= keys[right], left, right), 2 * width
+
+
+def chosen_chunks(sums: np.ndarray, lines: np.ndarray, passages: np.ndarray, least_words: int) -> Iterator[Chunks]:
+    """For each passage, given by its first word, the chunk within it that has the smallest hash.
+
+    What stands before a passage decides whether its first word begins a line,
+    and what follows whether its last line ends, so chunks keep clear of both.
+    In a passage with too few lines for a chunk, each word is taken as a line.
+    """
+    size = min(CHUNK_WORDS, least_words)
+    for starts, margin in ((lines, 1), (np.arange(len(sums) - 1), 0)):
+        chunks = roll(sums, starts, size)
+        lo = np.searchsorted(chunks.starts, passages + margin)
+        hi = np.searchsorted(chunks.ends, passages + least_words - margin, "right")
+        some = hi > lo
+        if some.any():
+            at = np.unique(least_in(chunks.keys, lo[some], hi[some]))
+            yield Chunks(*(values[at] for values in chunks))
+        passages = passages[~some]
+        if not len(passages):
+            return
+
+
 def chunk_keys(texts: pa.Array, least_words: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Row, byte position and hash of each text's chunks, and short hashes of the words beside them.
 
@@ -40,8 +115,6 @@ def chunk_keys(texts: pa.Array, least_words: int) -> Iterator[tuple[np.ndarray,
     words beyond it on one side at least; these words are hashed on either
     side (-1 where the text has too few).
     """
-    size = min(CHUNK_WORDS, least_words)
-    reach = (least_words - size + 1) // 2
     for part in text_slices(texts):
         words = runs(part, NOT_SPACE)
         text = owners(words.first)
@@ -49,15 +122,16 @@ def chunk_keys(texts: pa.Array, least_words: int) -> Iterator[tuple[np.ndarray,
         passages = passages[text[passages] == text[passages + least_words - 1]]
         if not len(passages):
             continue
-        keys = span_hashes(part.data, words.starts[: len(text) - size + 1], words.ends[size - 1 :])
-        lowest = np.lib.stride_tricks.sliding_window_view(keys, least_words - size + 1).argmin(axis=1)
-        at = np.unique(passages + lowest[passages])
-        left, right, last = at - reach, at + size - 1 + reach, len(text) - 1
-        before = span_hashes(part.data, words.starts[np.maximum(left, 0)], words.starts[at]) >> np.uint64(49)
-        after = span_hashes(part.data, words.ends[at + size - 1], words.ends[np.minimum(right, last)]) >> np.uint64(49)
-        before = np.where(left >= words.first[text[at]], before.astype(np.int16), -1)
-        after = np.where(right < words.first[text[at] + 1], after.astype(np.int16), -1)
-        yield part.lo + text[at], words.starts[at] - part.offsets[text[at]], keys[at], before, after
+        hashes = span_hashes(part.data, words.starts, words.ends)
+        sums = np.append(np.uint64(0), np.cumsum(hashes))
+        for keys, at, ends in chosen_chunks(sums, line_starts(part, words, hashes), passages, least_words):
+            reach = (least_words - (ends - at) + 1) // 2
+            left, right, last = at - reach, ends - 1 + reach, len(text) - 1
+            before = (sums[at] - sums[np.maximum(left, 0)]) >> np.uint64(49)
+            after = (sums[np.minimum(right, last) + 1] - sums[ends]) >> np.uint64(49)
+            before = np.where(left >= words.first[text[at]], before.astype(np.int16), -1)
+            after = np.where(right < words.first[text[at] + 1], after.astype(np.int16), -1)
+            yield part.lo + text[at], words.starts[at] - part.offsets[text[at]], keys, before, after
 
 
 def open_passages(text: np.ndarray, chunks: np.ndarray, spans: list[tuple[int, int]], least_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +219,7 @@ def find_repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
                 ids = [batch.column(c).take(pa.array(np.full(len(at), row))) for c in ("doc_id", "text_key")]
                 yield pa.record_batch([*ids, pa.array(at.astype(np.int32)), pa.array(key.view(np.int64))], ["doc_id", "text_key", "at", "chunk"])
 
-    chunks = stage(map_batches(texts, choose, f"doc_id {id_type}, text_key long, at int, chunk long, before short, after short"), "word-chunks")
+    chunks = stage(map_batches(texts, choose, f"doc_id {id_type}, text_key long, at int, chunk long, before short, after short"), "line-chunks")
     shared, firsts = _shared_chunks(chunks)
     places = join_small(shared, firsts, "chunk")
     reaches = "(before >= 0 and before = first.before) or (after >= 0 and after = first.after)"
@@ -196,7 +270,13 @@ def _compare(places: DataFrame, texts: DataFrame, id_kind: DataType, least_words
             ids = [batch.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "text_key", "first_doc_id", "first_key")]
             yield pa.record_batch([*ids, *(pa.array(x, pa.int64()) for x in (starts, ends, sizes))], schema.names)
 
-    both = pairs.join(involved, "text_key").join(other, "first_key")
+    # A first document that thousands of others share is copied, so that each task compares a part of them.
+    parts = F.ceil(F.count(F.lit(1)) / PARTNERS).cast("long").alias("parts")
+    crowded = stage(pairs.groupBy("first_key").agg(parts).where("parts > 1"), "crowded-firsts")
+    pairs = join_small(pairs, crowded, "first_key", "left").withColumn("part", F.coalesce(F.expr("pmod(text_key, parts)"), F.lit(0)))
+    other = join_small(other, crowded, "first_key", "left")
+    other = other.select("first_key", "other", F.explode(F.expr("sequence(0L, coalesce(parts, 1L) - 1)")).alias("part"))
+    both = pairs.join(involved, "text_key").join(other, ["first_key", "part"])
     both = both.select("doc_id", "text_key", "first_doc_id", "first_key", F.col("text").cast("binary").alias("text"), F.col("other").cast("binary").alias("other"), "places")
     return map_batches(both, compare, schema)
 

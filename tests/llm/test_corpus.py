@@ -182,6 +182,27 @@ def test_repeated_passages_without_line_ends_are_found(spark):
     assert {(r.doc_id, r.first_doc_id) for r in found} == {(i, i - 1) for i in range(1, 40, 2)}
 
 
+@pytest.mark.parametrize("line_ends", [0, 0.1, 0.9])
+def test_copies_of_a_passage_hold_the_same_chunk(line_ends):
+    rng = random.Random(3)
+    write = lambda words: "".join(f"w{rng.randrange(300)}" + ("\n" if rng.random() < line_ends else " ") for _ in range(words)).strip()
+    for _ in range(200):
+        passage, found = write(30), []
+        for gap in " \n":
+            text = gap.join([write(rng.randrange(40)), passage, write(rng.randrange(40))])
+            start = text.index(passage)
+            chunks = line_chunks.chunk_keys(pa.array([None, text]), 30)
+            found.append({(at - start, key) for _, places, keys, *_ in chunks for at, key in zip(places.tolist(), keys.tolist()) if 0 <= at - start < len(passage)})
+        assert found[0] & found[1]
+
+
+def test_a_first_document_with_many_partners_is_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(line_chunks, "PARTNERS", 2)
+    passage = prose(5, 40)
+    found = line_chunks.find_repeated_passages(documents(spark, [f"{prose(10 + i, 20)} {passage} {prose(50 + i, 20)}" for i in range(9)])).collect()
+    assert sorted((r.doc_id, r.first_doc_id, r.end - r.start) for r in found) == [(i, 0, len(passage)) for i in range(1, 9)]
+
+
 def test_later_documents_are_compared_around_common_words(spark):
     common, texts = prose(7, 16), []
     texts.append(f"{prose(1, 60)} {common} {prose(2, 60)}")  # the first document has the common words alone
