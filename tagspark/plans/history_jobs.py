@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagspark.functions.values import utc_day
-from tagspark.operators import archive, assets, availability, counters, equipment_state, history, ingest, quality, resample, writes
+from tagspark.operators import archive, assets, availability, counters, day_summary, equipment_state, history, ingest, quality, resample, writes
 from tagspark.session import cut_lineage
 from tagspark.sinks import store
 from tagspark.sources.tables import Tables, table_path
@@ -158,6 +158,13 @@ def compact_history(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return store.write_history(compacted, target, reads=[table_path(tables_dir, "tag_samples")])
 
 
+def history_day_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each tag's newest sample and first and last usable values of every day to `<out_dir>/day_summary` and return them."""
+    target = f"{store.output_folder(spark, out_dir, 'day-summary')}/day_summary"
+    days = day_summary.summarize_days(Tables(spark, tables_dir).tag_samples)
+    return store.write_snapshot(days, target, reads=[table_path(tables_dir, "tag_samples")])
+
+
 def read_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return history.read_current(t.tag_samples, t.tag_requests)
