@@ -200,7 +200,7 @@ def test_a_first_document_with_many_partners_is_compared_in_parts(spark, monkeyp
     monkeypatch.setattr(line_chunks, "PARTNERS", 2)
     passage = prose(5, 40)
     found = line_chunks.find_repeated_passages(documents(spark, [f"{prose(10 + i, 20)} {passage} {prose(50 + i, 20)}" for i in range(9)])).collect()
-    assert sorted((r.doc_id, r.first_doc_id, r.end - r.start) for r in found) == [(i, 0, len(passage)) for i in range(1, 9)]
+    assert sorted((r.doc_id, r.first_doc_id, r.end - r.start) for r in found) == [(i, 0, len(passage + " ")) for i in range(1, 9)]
 
 
 def test_later_documents_are_compared_around_common_words(spark):
