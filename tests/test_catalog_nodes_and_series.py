@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from tagspark.model import RAW_NODE_SCHEMA, SAMPLE_SCHEMA
 from tagspark.operators import assets, catalog, history, writes
+from tagspark.plans import history_jobs
 
 START = datetime(2025, 3, 1)
 
@@ -25,6 +28,18 @@ def test_series_are_in_time_order_and_never_null(spark):
     assert sorted((r.pos, r.v_double) for r in history.from_series(series).collect()) == [(p, v) for p in (0, 3) for v in (1.0, 2.0, 3.0)]
 
 
+def test_series_of_an_often_requested_id_is_flattened_by_many_tasks(spark, scratch_dir):
+    rows = [sample("i=1", minute % 60, minute, float(minute)) for minute in range(100)] + [sample("i=1", 3, 3, 3.0), sample("ns=0;i=1", 3, 3, 3.0)]
+    spark.createDataFrame(rows, SAMPLE_SCHEMA).write.parquet(f"{scratch_dir}/tag_samples.parquet")
+    requests = [(pos, "i=1" if pos % 2 else " ns=0;i=1 ") for pos in range(40)] + [(40, "ns=0;ns=0;i=1"), (41, "i=9"), (42, None), (43, "junk")]
+    spark.createDataFrame(requests, "pos long, requested string").write.parquet(f"{scratch_dir}/tag_requests.parquet")
+    span = START, START + timedelta(hours=1)
+    flat, raw = (job(spark, scratch_dir, *span) for job in (history_jobs.series_flatten, history_jobs.read_history_raw))
+    assert sorted(map(repr, flat.collect())) == sorted(map(repr, raw.select(flat.columns).collect()))
+    assert flat.count() == 40 * 101 + 1
+    assert flat.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_catalog_nodes_carry_converted_attributes(spark):
     full = ("i=1", 2, "1:X", "X", "d", 4294967295, True, False, "inv", True, 1, '{"é": 1}', "i=11", -1, [2, 3], 3, 99.9, True, False)
     bare = ("i=2", 1, "1:Y", *[None] * 16)
