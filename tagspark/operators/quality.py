@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagspark.functions.values import severity, utc_day
-from tagspark.operators.history import latest_by
+from tagspark.operators.history import latest_by, part_count
 from tagspark.operators.resample import sample_versions, to_micros
 
 
@@ -34,13 +34,14 @@ def history_coverage(samples: DataFrame) -> DataFrame:
 
     Rows equal in seq are copies, so the work is two reductions: copies of a
     seq collapse to one row, then versions of a time collapse to one row. Both
-    run after a single shuffle keyed by (node_id, timestamp); the last step
-    sums per tag with map-side partial aggregation.
+    run after a single shuffle keyed by (node_id, timestamp), in parts that keep
+    their size however long the history is; the last step sums per tag with
+    map-side partial aggregation.
     """
     sev = severity("quality")
     per_seq = (
         samples.select("node_id", "timestamp", "seq", "quality", "value_type")
-        .repartition("node_id", "timestamp")
+        .repartition(part_count(samples), "node_id", "timestamp")
         .groupBy("node_id", "timestamp", "seq")
         .agg(
             F.count(F.lit(1)).alias("copies"),
@@ -116,7 +117,7 @@ def conflicting_samples(samples: DataFrame) -> DataFrame:
     body = F.struct("quality", "value_type", "v_bool", "v_int", "v_double", "v_string")
     per_seq = (
         samples.select("node_id", "timestamp", "seq", body.alias("body"))
-        .repartition("node_id", "timestamp")
+        .repartition(part_count(samples), "node_id", "timestamp")
         .groupBy("node_id", "timestamp", "seq")
         .agg(F.min("body").alias("lo"), F.max("body").alias("hi"))
     )

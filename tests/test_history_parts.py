@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tagspark.operators import history
-from tests.helpers import sample, samples_df
+from tagspark.operators import history, quality
+from tests.helpers import rows_by, sample, samples_df
 
 
 @pytest.fixture()
@@ -29,3 +29,10 @@ def test_compaction_has_more_parts_for_a_longer_history(spark, rows, monkeypatch
     compacted = history.compact_history(samples_df(spark, rows))
     assert compacted.rdd.getNumPartitions() == 30
     assert sorted(r.seq for r in compacted.collect()) == [n for n in range(300) if n % 6 >= 3]
+
+
+def test_coverage_has_more_parts_for_a_longer_history(static_plans, rows, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_PART", 10)
+    covered = quality.history_coverage(samples_df(static_plans, rows))
+    assert ", 30), REPARTITION_BY_NUM" in plan(covered)
+    assert {(r["rows"], r["distinct_times"], r["corrections"]) for r in rows_by(covered, "node_id").values()} == {(100, 50, 50)}
