@@ -36,3 +36,10 @@ def test_coverage_has_more_parts_for_a_longer_history(static_plans, rows, monkey
     covered = quality.history_coverage(samples_df(static_plans, rows))
     assert ", 30), REPARTITION_BY_NUM" in plan(covered)
     assert {(r["rows"], r["distinct_times"], r["corrections"]) for r in rows_by(covered, "node_id").values()} == {(100, 50, 50)}
+
+
+def test_the_newest_sample_is_found_without_sorting_all_rows(static_plans, rows):
+    current = samples_df(static_plans, [sample("i=0", 900, 1.5, seq=1), sample("i=1", 49, 2.5, seq=1), sample("i=7", 1, None, seq=1)])
+    merged = history.refresh_current(current, samples_df(static_plans, rows))
+    assert "LeftSemi" in plan(merged)
+    assert {k: r["seq"] for k, r in rows_by(merged, "node_id").items()} == {"i=0": 1, "i=1": 298, "i=2": 299, "i=7": 1}
