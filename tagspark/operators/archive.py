@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagspark.model import SAMPLE_COLUMNS
-from tagspark.operators.graph import rank_rows
-from tagspark.operators.history import compact_history
+from tagspark.operators.graph import number_ordered
+from tagspark.operators.history import latest_by, part_count
 from tagspark.operators.joins import join_small
 from tagspark.session import stored
 
@@ -116,6 +116,16 @@ def kept_in_block(block: pa.Table) -> pa.Table:
     return block.select(["_rank"]).take(pa.array(kept, pa.int64()))
 
 
+def versions_in_order(samples: DataFrame) -> DataFrame:
+    """The latest version of every sample, range-partitioned and sorted by tag and time.
+
+    All versions of a sample lie in one range, so the history is shuffled once for both.
+    """
+    keys = ["node_id", "timestamp"]
+    ranges = samples.select(*SAMPLE_COLUMNS).repartitionByRange(part_count(samples), *keys)
+    return latest_by(ranges, keys, ["seq"]).select(*SAMPLE_COLUMNS).sortWithinPartitions(*keys)
+
+
 def archive_samples(samples: DataFrame, deadband: float = DEADBAND, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The samples that differ from the latest one kept before them, and each tag's first and last.
 
@@ -124,8 +134,7 @@ def archive_samples(samples: DataFrame, deadband: float = DEADBAND, block_rows:
     are unequal (NaN equals NaN, Null equals Null). Superseded versions of a
     sample do not count. An empty table gives an empty archive.
     """
-    ordered = compact_history(samples).withColumn("_order", F.struct("node_id", "timestamp"))
-    ranked = rank_rows(ordered, "_order", "_rank").drop("_order")
+    ranked = number_ordered(versions_in_order(samples), "_rank")
     number = F.coalesce(F.col("v_int").cast("double"), F.col("v_double"))
     finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) < float("inf"))
     rows = ranked.select(

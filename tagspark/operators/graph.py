@@ -219,7 +219,12 @@ def rank_rows(df: DataFrame, order: str, name: str = "id") -> DataFrame:
     partition adds the row counts of the partitions before it (one small row
     per partition reaches the driver).
     """
-    ordered = cut_lineage(df.repartitionByRange(order).sortWithinPartitions(order))
+    return number_ordered(df.repartitionByRange(order).sortWithinPartitions(order), name)
+
+
+def number_ordered(df: DataFrame, name: str = "id") -> DataFrame:
+    """Number the rows of a range-partitioned and sorted DataFrame from 1, in its order."""
+    ordered = cut_lineage(df)
     pid = F.spark_partition_id()
     counts = ordered.groupBy(pid.alias("pid")).count().collect()
     offsets, running = {}, 0

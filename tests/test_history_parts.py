@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tagspark.operators import history, quality
+from tagspark.operators import archive, history, quality
 from tests.helpers import rows_by, sample, samples_df
 
 
@@ -43,3 +43,9 @@ def test_the_newest_sample_is_found_without_sorting_all_rows(static_plans, rows)
     merged = history.refresh_current(current, samples_df(static_plans, rows))
     assert "LeftSemi" in plan(merged)
     assert {k: r["seq"] for k, r in rows_by(merged, "node_id").items()} == {"i=0": 1, "i=1": 298, "i=2": 299, "i=7": 1}
+
+
+def test_the_archive_orders_and_compacts_with_one_shuffle(static_plans, rows):
+    ordered = archive.versions_in_order(samples_df(static_plans, rows))
+    assert plan(ordered).count("Exchange") == 1
+    assert [(r.node_id, r.seq) for r in ordered.collect()] == sorted((f"i={n % 3}", n) for n in range(300) if n % 6 >= 3)
