@@ -322,6 +322,18 @@ def test_toxic_documents_are_recognised_by_unseen_forms(spark, odd_docs):
     assert toxicity.score_toxicity(odd_docs, untrained).count() == odd_docs.count()
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark, monkeypatch):
+    """Made-up insults that only long documents show; the documents are dealt into several parts."""
+    monkeypatch.setattr(toxicity, "PART_BYTES", 1 << 20)
+    texts = [prose(i, 4000) + (" vilgorae" if i % 3 == 0 else "") for i in range(150)]
+    assert min(len(text.encode()) for text in texts) > 20_000
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(150)], "doc_id long, toxic int")
+    classifiers = [toxicity.fit_classifier(documents(spark, texts).repartition(n), labels) for n in (2, 5)]
+    assert np.array_equal(classifiers[0].network.words, classifiers[1].network.words)
+    new = documents(spark, [f"{prose(i + 5000, 80)} {'vilgorae' if i % 2 else ''} {prose(i, 9)}" for i in range(40)])
+    assert sum(r.toxic == (r.doc_id % 2 == 1) for r in toxicity.score_toxicity(new, classifiers[0]).collect()) >= 36
+
+
 def test_page_languages_combine_text_markup_and_host(spark):
     german, french = "der die und das nicht ein ist auch", "le la et les des un est aussi"
     docs = spark.createDataFrame([(german, "de"), (french, "fr"), (None, None)], "text string, lang string")
