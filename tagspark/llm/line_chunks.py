@@ -18,7 +18,7 @@ others lose it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -152,29 +152,38 @@ def open_passages(text: np.ndarray, chunks: np.ndarray, spans: list[tuple[int, i
     return starts[wanted], span_hashes(part.data, starts[wanted], ends[wanted])
 
 
-def agreement(a: np.ndarray, b: np.ndarray) -> int:
-    """How many leading bytes of two arrays agree."""
-    size, at, step = min(len(a), len(b)), 0, 256
-    while at < size:
-        differ = np.flatnonzero(a[at : min(at + step, size)] != b[at : min(at + step, size)])
-        if len(differ):
-            return at + int(differ[0])
-        at, step = at + step, step * 4
-    return size
+def agreement(a: bytes, b: bytes, at: int, there: int, step: int) -> int:
+    """How many bytes of `a` from `at` on agree with those of `b` from `there` on (step 1), or the bytes before (step -1)."""
+    most = min(len(a) - at, len(b) - there) if step > 0 else min(at, there)
+
+    def agree(lo: int, hi: int) -> bool:
+        if step > 0:
+            return a[at + lo : at + hi] == b[there + lo : there + hi]
+        return a[at - hi : at - lo] == b[there - hi : there - lo]
+
+    same, size = 0, 64
+    while same < most and agree(same, min(same + size, most)):
+        same, size = min(same + size, most), 4 * size
+    end = min(same + size, most)
+    while end - same > 1:  # the first byte that differs lies from `same` to before `end`
+        middle = (same + end) // 2
+        same, end = (middle, end) if agree(same, middle) else (same, middle)
+    return same
 
 
 def inside_word(text: bytes, at: int) -> bool:
     return 0 < at < len(text) and not text[at - 1 : at].isspace() and not text[at : at + 1].isspace()
 
 
-def shared_spans(text: bytes, other: bytes, places: list[tuple[int, int]], least_words: int) -> list[tuple[int, int]]:
-    """Byte spans of `text` that stand in `other` too, around the given places, of whole words and at least `least_words` of them."""
-    a, b, spans, reached = np.frombuffer(text, np.uint8), np.frombuffer(other, np.uint8), [], {}
-    for at, there in sorted(places):
+def shared_spans(text: bytes, other: bytes, places: Iterable[tuple[int, int]], least_words: int) -> list[tuple[int, int]]:
+    """Byte spans of `text` that stand in `other` too, around the given places (in order), of whole words and at least `least_words` of them."""
+    spans, reached = [], {}
+    enough = re.compile(rb"\s*+(?:\S++\s++){%d}\S" % (least_words - 1))
+    for at, there in places:
         if at < reached.get(at - there, 0):
             continue
-        end = at + agreement(a[at:], b[there:])
-        start = at - agreement(a[:at][::-1], b[:there][::-1])
+        end = at + agreement(text, other, at, there, 1)
+        start = at - agreement(text, other, at, there, -1)
         reached[at - there] = end
         if spans and spans[-1][0] <= start and end <= spans[-1][1]:
             continue
@@ -183,7 +192,7 @@ def shared_spans(text: bytes, other: bytes, places: list[tuple[int, int]], least
         start = end - len(text[start:end].lstrip())  # the space before the passage keeps its neighbours apart
         if inside_word(text, end) or inside_word(other, there - at + end):
             end = max(start, *(text.rfind(space, start, end) for space in SPACES))
-        if sum(1 for _ in WORD.finditer(text, start, end)) >= least_words:
+        if enough.match(text, start, end):
             spans.append((start, end))
     return spans
 
@@ -235,9 +244,13 @@ def find_repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
 
 
 def _shared_chunks(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The chunks that several texts have, and the first place of each."""
+    """The chunks that several texts have, and the first place of each.
+
+    The repeated chunks grow with the texts, so they are merged with all chunks
+    at every size; adaptive execution splits a chunk that very many texts have.
+    """
     repeated = chunks.groupBy("chunk").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a <> b").select("chunk")
-    shared = stage(join_small(chunks, stage(repeated, "repeated-chunks"), "chunk"), "shared-chunks")
+    shared = stage(chunks.join(stage(repeated, "repeated-chunks").hint("merge"), "chunk"), "shared-chunks")
     place = F.struct("doc_id", "text_key", "at", *(c for c in chunks.columns if c in ("before", "after")))
     return shared, stage(shared.groupBy("chunk").agg(F.min(place).alias("first")), "first-chunks")
 
@@ -260,9 +273,14 @@ def _compare(places: DataFrame, texts: DataFrame, id_kind: DataType, least_words
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, starts, ends, sizes = [], [], [], []
+            first = batch.column("places").offsets.to_numpy()
+            at, there = (batch.column("places").values.field(c).to_numpy() for c in ("at", "there"))
             for row in range(len(batch)):
-                text, other, places = (batch.column(c)[row].as_py() for c in ("text", "other", "places"))
-                for start, end in shared_spans(text, other, [(p["at"], p["there"]) for p in places], least_words):
+                text, other = (batch.column(c)[row].as_py() for c in ("text", "other"))
+                own = slice(first[row], first[row + 1])
+                order = np.lexsort((there[own], at[own]))
+                places = zip(at[own][order].tolist(), there[own][order].tolist())
+                for start, end in shared_spans(text, other, places, least_words):
                     rows.append(row)
                     starts.append(start)
                     ends.append(end)

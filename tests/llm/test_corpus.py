@@ -322,6 +322,27 @@ def test_toxic_documents_are_recognised_by_unseen_forms(spark, odd_docs):
     assert toxicity.score_toxicity(odd_docs, untrained).count() == odd_docs.count()
 
 
+def test_repeated_chunks_are_merged_at_every_size(spark, monkeypatch):
+    plans, stage = {}, line_chunks.stage
+
+    def recorded(df, name):
+        plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, name)
+
+    monkeypatch.setattr(line_chunks, "stage", recorded)
+    shared = prose(1, 60)
+    found = line_chunks.find_repeated_passages(documents(spark, [f"{prose(i + 2, 50)} {shared}" for i in range(3)])).collect()
+    assert sorted((r.doc_id, r.first_doc_id, r.end - r.start) for r in found) == [(i, 0, len(shared)) for i in (1, 2)]
+    assert "SortMergeJoin" in plans["shared-chunks"] and "BroadcastHashJoin" not in plans["shared-chunks"]
+
+
+def test_agreement_of_texts_in_both_directions():
+    a, b = b"x" + b"ab" * 400 + b"c" + b"q" * 300, b"yy" + b"ab" * 400 + b"d" + b"q" * 300
+    assert line_chunks.agreement(a, b, 101, 102, 1) == 700 and line_chunks.agreement(a, b, 101, 102, -1) == 100
+    assert line_chunks.agreement(a, b, 802, 803, 1) == 300 and line_chunks.agreement(a, b, 802, 803, -1) == 0
+    assert line_chunks.agreement(a, b, 0, 0, -1) == line_chunks.agreement(a, b, len(a), len(b), 1) == 0
+
+
 def test_toxicity_is_learned_from_every_labelled_document(spark, monkeypatch):
     """Made-up insults that only long documents show; the documents are dealt into several parts."""
     monkeypatch.setattr(toxicity, "PART_BYTES", 1 << 20)
