@@ -40,6 +40,17 @@ def test_series_of_an_often_requested_id_is_flattened_by_many_tasks(spark, scrat
     assert flat.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_long_series_of_an_often_requested_id_are_returned_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(history, "SAMPLES_PER_TASK", 250, raising=False)
+    rows = [sample("i=1", minute % 60, minute, float(minute)) for minute in range(100)] + [sample("i=3", 2, 2, 5.0)]
+    requests = spark.createDataFrame([(pos, "i=1") for pos in range(40)] + [(40, "i=3"), (41, "i=2")], "pos long, requested string")
+    series = history.to_series(spark.createDataFrame(rows, SAMPLE_SCHEMA), requests, START, START + timedelta(hours=1))
+    found = series.select("pos", "samples.seq", F.spark_partition_id().alias("task")).collect()
+    ordered = sorted(range(100), key=lambda minute: (minute % 60, minute))
+    assert {r.pos: r.seq for r in found} == {**dict.fromkeys(range(40), ordered), 40: [2], 41: []} and len(found) == 42
+    assert max(sum(len(r.seq) for r in found if r.task == task) for task in {r.task for r in found}) <= 251
+
+
 def test_catalog_nodes_carry_converted_attributes(spark):
     full = ("i=1", 2, "1:X", "X", "d", 4294967295, True, False, "inv", True, 1, '{"é": 1}', "i=11", -1, [2, 3], 3, 99.9, True, False)
     bare = ("i=2", 1, "1:Y", *[None] * 16)
