@@ -51,6 +51,14 @@ def test_long_series_of_an_often_requested_id_are_returned_by_many_tasks(spark,
     assert max(sum(len(r.seq) for r in found if r.task == task) for task in {r.task for r in found}) <= 251
 
 
+def test_samples_of_one_file_are_repeated_for_requests_by_many_tasks(spark):
+    rows = [sample("i=1", minute % 60, minute, float(minute)) for minute in range(100)]
+    requests = spark.createDataFrame([(pos, "i=1") for pos in range(40)], "pos long, requested string")
+    raw = history.read_history_raw(spark.createDataFrame(rows, SAMPLE_SCHEMA).coalesce(1), requests, START, START + timedelta(hours=1))
+    tasks = [r["count"] for r in raw.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 4000 and max(tasks) < 2000
+
+
 def test_catalog_nodes_carry_converted_attributes(spark):
     full = ("i=1", 2, "1:X", "X", "d", 4294967295, True, False, "inv", True, 1, '{"é": 1}', "i=11", -1, [2, 3], 3, 99.9, True, False)
     bare = ("i=2", 1, "1:Y", *[None] * 16)
